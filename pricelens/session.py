@@ -16,13 +16,17 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; required."""
-    path = spark.conf.get(CHECKPOINT_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder named by the session.
+
+    When the session names none, a folder below the warehouse directory (the
+    cluster's shared table storage) is used and registered for checkpoints.
+    """
+    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set: name a shared folder for stored tables")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = ensure_checkpoint_dir(spark, warehouse.rstrip("/") + "/_pricelens_checkpoints")
+    elif spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
     return path
 
 
