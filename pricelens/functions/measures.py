@@ -46,11 +46,12 @@ def int_div(a: Column, b: Column) -> Column:
 def round_ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator rounded to a whole number, ties away from zero.
 
-    Both arguments are integral; the result is a long, null when the
-    denominator is 0 or null.
+    Both arguments are integral; the arithmetic runs in decimal(38,0) so
+    products of large sums cannot overflow.  The result is a long, null when
+    the denominator is 0 or null.
     """
-    num = numerator.cast("long")
-    den = denominator.cast("long")
+    num = numerator.cast("decimal(38,0)")
+    den = denominator.cast("decimal(38,0)")
     mag = int_div(F.abs(num) * 2 + den, den * 2)
     return F.when(den > 0, F.when(num < 0, -mag).otherwise(mag))
 

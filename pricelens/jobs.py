@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators.ingest import clean_snapshots
 from pricelens.plans import batch_reports as batch
-from pricelens.plans import dashboard
-from pricelens.plans import load
+from pricelens.plans import brands, catalog, dashboard, files, load, model, monitoring, pipelines
 from pricelens.session import work_dir
 from pricelens.sources import tables
+from pricelens.sources.store import overwrite
 
 
 def products(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,3 +123,178 @@ def brand_trend_all(spark: SparkSession, folder: str) -> DataFrame:
 def requested_brand_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.requested_brand_summaries(
         products(spark, folder), tables.brand_requests(spark, folder))
+
+
+# -- product-level and catalog views -------------------------------------------
+
+def product_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.product_rollup_table(products(spark, folder))
+
+
+def product_continuity(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.product_continuity(products(spark, folder))
+
+
+def product_repricing(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.product_repricing(products(spark, folder))
+
+
+def listing_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.listing_streaks(products(spark, folder))
+
+
+def rating_count_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.rating_count_growth(products(spark, folder))
+
+
+def sort_mode_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.sort_mode_overlap(products(spark, folder))
+
+
+def category_discount_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.category_discount_summary(products(spark, folder))
+
+
+def discount_label_check(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.discount_label_check(products(spark, folder))
+
+
+def daily_discount_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.daily_discount_distribution(products(spark, folder))
+
+
+def daily_listing_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.daily_listing_churn(products(spark, folder))
+
+
+def listing_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.listing_retention_cohorts(products(spark, folder))
+
+
+def discount_band_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.discount_band_transitions(products(spark, folder))
+
+
+def price_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Price history runs, stored as a table (a rerun replaces it) and read back."""
+    target = work_dir(spark, "price_history")
+    overwrite(catalog.price_history_intervals(products(spark, folder)), target)
+    return spark.read.parquet(target).orderBy("product_id", "source_sort", "valid_from")
+
+
+def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.price_change_events(products(spark, folder))
+
+
+def inventory_events(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.inventory_events(products(spark, folder))
+
+
+# -- brands ---------------------------------------------------------------------
+
+def brand_discount_change(spark: SparkSession, folder: str) -> DataFrame:
+    return brands.brand_discount_change(products(spark, folder))
+
+
+def permanent_discount_brands(spark: SparkSession, folder: str) -> DataFrame:
+    return brands.permanent_discount_brands(products(spark, folder))
+
+
+def sell_through_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    return brands.sell_through_by_brand(products(spark, folder))
+
+
+def discount_repricing_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return brands.discount_repricing_correlation(products(spark, folder))
+
+
+def brand_sort_presence(spark: SparkSession, folder: str) -> DataFrame:
+    return brands.brand_sort_presence(products(spark, folder), tables.sort_modes(spark, folder))
+
+
+def brand_request_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return brands.brand_request_demand(products(spark, folder), tables.brand_requests(spark, folder))
+
+
+def request_brand_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return brands.request_brand_resolution(products(spark, folder),
+                                           tables.brand_requests(spark, folder))
+
+
+def brand_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return brands.brand_spelling_variants(products(spark, folder))
+
+
+def brand_alias_components(spark: SparkSession, folder: str) -> DataFrame:
+    return brands.brand_alias_components(products(spark, folder))
+
+
+# -- raw deliveries ---------------------------------------------------------------
+
+def delivery_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    return files.delivery_manifest_check(tables.snapshot_files(spark, folder),
+                                         tables.listing_snapshots(spark, folder))
+
+
+def header_layout_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return files.header_layout_groups(tables.snapshot_files(spark, folder),
+                                      tables.listing_snapshots(spark, folder))
+
+
+def file_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    return files.file_arrival_lateness(tables.snapshot_files(spark, folder))
+
+
+def late_lines_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return files.late_lines_by_day(tables.listing_snapshots(spark, folder),
+                                   tables.snapshot_files(spark, folder))
+
+
+def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return files.duplicate_key_audit(tables.listing_snapshots(spark, folder))
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined raw lines, written to their own table and read back."""
+    target = work_dir(spark, "quarantine")
+    overwrite(files.quarantine_bad_rows(tables.listing_snapshots(spark, folder)), target)
+    return spark.read.parquet(target).select(*files.QUARANTINE_COLUMNS)
+
+
+# -- monitoring and model ---------------------------------------------------------
+
+def approx_daily_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.approx_daily_distinct_products(tables.listing_snapshots(spark, folder))
+
+
+def approx_discount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.approx_discount_quantiles(products(spark, folder))
+
+
+def approx_brand_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.approx_brand_heavy_hitters(tables.listing_snapshots(spark, folder))
+
+
+def sell_through_model(spark: SparkSession, folder: str) -> DataFrame:
+    return model.sell_through_model(products(spark, folder))
+
+
+# -- pipelines ---------------------------------------------------------------------
+
+def _stored_products(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    return pipelines.store_products(spark, products(spark, folder), f"{run}/products")
+
+
+def batch_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    run = work_dir(spark, "batch_reports")
+    return pipelines.batch_report_run(spark, _stored_products(spark, folder, run), f"{run}/reports")
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    run = work_dir(spark, "dashboard")
+    return pipelines.dashboard_refresh(spark, _stored_products(spark, folder, run), f"{run}/datasets")
+
+
+def products_layout_publish(spark: SparkSession, folder: str) -> DataFrame:
+    run = work_dir(spark, "products_layout")
+    return pipelines.publish_products_layout(spark, products(spark, folder), f"{run}/products")
