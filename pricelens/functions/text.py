@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # ship the helper to Python workers by value, so executors need only the
@@ -30,7 +31,7 @@ def normal_form(text: str | None) -> str | None:
     return " ".join(folded.split()).casefold()
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _normal_form_udf(texts: pd.Series) -> pd.Series:
     return texts.map(normal_form, na_action="ignore")
 
