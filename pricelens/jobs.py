@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators.ingest import clean_snapshots
 from pricelens.plans import batch_reports as batch
-from pricelens.plans import brands, catalog, dashboard, files, load, model, monitoring, pipelines
-from pricelens.session import work_dir
+from pricelens.plans import (
+    brands, catalog, dashboard, files, load, model, monitoring, pipelines, publish,
+)
+from pricelens.session import work_dir, work_name
 from pricelens.sources import tables
+from pricelens.sources.jdbc import Connection
 from pricelens.sources.store import overwrite
 
 
@@ -298,3 +301,36 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def products_layout_publish(spark: SparkSession, folder: str) -> DataFrame:
     run = work_dir(spark, "products_layout")
     return pipelines.publish_products_layout(spark, products(spark, folder), f"{run}/products")
+
+
+# -- relational database copy ------------------------------------------------------
+
+def local_database() -> Connection:
+    """A fresh in-memory embedded database, usable when executors share the
+    driver's JVM (local mode).  On a cluster pass a real database connection."""
+    name = work_name("pricelens")
+    return Connection(url=f"jdbc:derby:memory:{name};create=true",
+                      properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
+def copy_and_verify(spark: SparkSession, folder: str, conn: Connection | None = None,
+                    table: str = publish.DEFAULT_TABLE) -> DataFrame:
+    return publish.copy_and_verify(spark, products(spark, folder), conn or local_database(), table)
+
+
+def copy_reconciliation(spark: SparkSession, folder: str, conn: Connection | None = None,
+                        table: str = publish.DEFAULT_TABLE) -> DataFrame:
+    conn = conn or local_database()
+    source = products(spark, folder)
+    publish.copy_to_database(source, conn, table)
+    return publish.reconcile(source, publish.read_copy(spark, conn, table))
+
+
+def database_extract(spark: SparkSession, folder: str, conn: Connection | None = None,
+                     table: str = publish.DEFAULT_TABLE) -> DataFrame:
+    """Publish products, read them back in parallel ranges and store the extract."""
+    conn = conn or local_database()
+    publish.copy_to_database(products(spark, folder), conn, table)
+    target = work_dir(spark, "database_extract")
+    overwrite(publish.extract_columns(publish.read_copy(spark, conn, table)), target)
+    return spark.read.parquet(target)

@@ -41,6 +41,11 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     return path
 
 
+def work_name(prefix: str) -> str:
+    """A unique name for one run's resources."""
+    return f"{prefix}_{uuid.uuid4().hex}"
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint folder."""
     base = checkpoint_dir(spark)
