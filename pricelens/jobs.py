@@ -20,6 +20,7 @@ from pricelens.plans import (
 from pricelens.session import work_dir, work_name
 from pricelens.sources import tables
 from pricelens.sources.jdbc import Connection
+from pricelens.streaming import ingest as stream_ingest
 from pricelens.sources.store import overwrite
 
 
@@ -334,3 +335,31 @@ def database_extract(spark: SparkSession, folder: str, conn: Connection | None =
     target = work_dir(spark, "database_extract")
     overwrite(publish.extract_columns(publish.read_copy(spark, conn, table)), target)
     return spark.read.parquet(target)
+
+
+# -- streaming ---------------------------------------------------------------------
+
+def _snapshot_stream_root(spark: SparkSession, folder: str, job: str) -> str:
+    root = work_dir(spark, job)
+    stream_ingest.run_snapshot_stream(spark, tables.table_path(folder, "listing_snapshots"), root)
+    return root
+
+
+def stream_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    root = _snapshot_stream_root(spark, folder, "stream_products")
+    return stream_ingest.products_view(spark, root)
+
+
+def stream_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    root = _snapshot_stream_root(spark, folder, "stream_load_summary")
+    return stream_ingest.load_summary_view(spark, root)
+
+
+def stream_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
+    root = _snapshot_stream_root(spark, folder, "stream_catalog_summary")
+    return stream_ingest.catalog_summary_view(spark, root)
+
+
+def stream_product_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    root = _snapshot_stream_root(spark, folder, "stream_product_rollup")
+    return stream_ingest.product_rollup_view(spark, root)

@@ -20,10 +20,15 @@ from pricelens.functions.measures import int_div
 BOX_QUANTILES = {"q1": (1, 4), "median": (1, 2), "q3": (3, 4)}
 
 
-def histogram_ranks(values: DataFrame, group: list[str], value: str) -> DataFrame:
-    """(group..., value, cnt, first_rank, last_rank, n) per distinct value."""
+def histogram_ranks(values: DataFrame, group: list[str], value: str,
+                    weight: str | None = None) -> DataFrame:
+    """(group..., value, cnt, first_rank, last_rank, n) per distinct value.
+
+    Each row counts once, or ``weight`` times when a weight column is given.
+    """
+    cnt = F.sum(weight) if weight else F.count(F.lit(1))
     hist = values.where(F.col(value).isNotNull()).groupBy(*group, value).agg(
-        F.count(F.lit(1)).alias("cnt"))
+        cnt.alias("cnt"))
     running = Window.partitionBy(*group).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*group)

@@ -1,0 +1,197 @@
+"""Streaming ingest of snapshot lines as a changelog of the products table.
+
+Lines may arrive in any order and in any number of micro-batches, and an
+earlier line of a key (smaller source_file, line_no) may arrive after a later
+one.  One stateful operator, keyed by product_id, keeps every product's current
+rows (one per day and listing order, the earliest line in arrival order) in
+Structured Streaming state.  For each micro-batch it emits a changelog:
+
+* ``+1`` rows for rows that enter the table and ``-1`` rows for the rows they
+  replace, with flags telling when a key, a (listing order, product) pair or a
+  product is seen for the first time;
+* one ``rollup`` row per touched product with its stock path and mean discount,
+  recomputed from the product's full current state.
+
+Keying by product keeps the state per key tiny (a product has at most a few
+rows per day) and spreads even the hottest brand over all tasks.  Every
+downstream view -- the products table, the load check, the catalog headline,
+the product rollup -- is folded from the changelog, so no micro-batch rescans
+the table.
+"""
+
+from __future__ import annotations
+
+import datetime
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+# ship the state function to Python workers by value
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_EPOCH = datetime.date(1970, 1, 1)
+
+STATE_FIELDS = [
+    ("days", T.IntegerType()), ("sorts", T.StringType()), ("files", T.StringType()),
+    ("lines", T.LongType()), ("brands", T.StringType()), ("mrps", T.LongType()),
+    ("prices", T.LongType()), ("ratings", T.DoubleType()), ("rating_counts", T.LongType()),
+    ("inventories", T.LongType()), ("discounts", T.DoubleType()),
+]
+STATE_SCHEMA = T.StructType(
+    [T.StructField(n, T.ArrayType(t, True), True) for n, t in STATE_FIELDS])
+
+CHANGELOG_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("sign", T.IntegerType()),
+    T.StructField("seq", T.IntegerType()),
+    T.StructField("new_key", T.BooleanType()),
+    T.StructField("new_sort_product", T.BooleanType()),
+    T.StructField("new_product", T.BooleanType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("source_sort", T.StringType()),
+    T.StructField("brand", T.StringType()),
+    T.StructField("mrp", T.LongType()),
+    T.StructField("price", T.LongType()),
+    T.StructField("rating", T.DoubleType()),
+    T.StructField("rating_count", T.LongType()),
+    T.StructField("inventory", T.LongType()),
+    T.StructField("discount_pct", T.DoubleType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("first_inventory", T.LongType()),
+    T.StructField("last_inventory", T.LongType()),
+    T.StructField("max_inventory", T.LongType()),
+    T.StructField("days_present", T.LongType()),
+    T.StructField("avg_discount", T.DoubleType()),
+])
+
+_VALUE_COLS = ["brand", "mrp", "price", "rating", "rating_count", "inventory", "discount_pct"]
+INPUT_COLUMNS = ["product_id", "snapshot_date", "source_sort", "source_file", "line_no",
+                 *_VALUE_COLS]
+
+
+def _none(v):
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v
+
+
+def _day_number(d) -> int:
+    if isinstance(d, pd.Timestamp):
+        d = d.date()
+    if isinstance(d, datetime.datetime):
+        d = d.date()
+    return (d - _EPOCH).days
+
+
+def _rollup(rows: dict) -> dict:
+    """Stock path and mean discount of one product from its current rows."""
+    order = sorted(rows)  # (day, sort) order
+    inv = [rows[k]["inventory"] for k in order if rows[k]["inventory"] is not None]
+    disc = [rows[k]["discount_pct"] for k in order if rows[k]["discount_pct"] is not None]
+    tenths = [int(round(d * 10)) for d in disc]
+    return {
+        "first_inventory": inv[0] if inv else None,
+        "last_inventory": inv[-1] if inv else None,
+        "max_inventory": max(inv) if inv else None,
+        "days_present": len({day for day, _ in order}),
+        "avg_discount": (sum(tenths) / (10 * len(tenths))) if tenths else None,
+    }
+
+
+def product_changes(key, batches: Iterator[pd.DataFrame], state):
+    """State function: merge new lines of one product, emit its changelog."""
+    (product_id,) = key
+    rows: dict = {}
+    existed = state.exists
+    if existed:
+        values = dict(zip([n for n, _ in STATE_FIELDS], state.get))
+        for i, day in enumerate(values["days"]):
+            k = (day, values["sorts"][i])
+            rows[k] = {"source_file": values["files"][i], "line_no": values["lines"][i],
+                       "brand": values["brands"][i], "mrp": values["mrps"][i],
+                       "price": values["prices"][i], "rating": values["ratings"][i],
+                       "rating_count": values["rating_counts"][i],
+                       "inventory": values["inventories"][i],
+                       "discount_pct": values["discounts"][i]}
+    sorts_before = {s for _, s in rows}
+    out = []
+    seq = 0
+
+    def emit(sign, k, rec, new_key, new_sort_product):
+        nonlocal seq
+        seq += 1
+        out.append({
+            "kind": "change", "sign": sign, "seq": seq, "new_key": new_key,
+            "new_sort_product": new_sort_product, "new_product": False,
+            "product_id": product_id,
+            "snapshot_date": _EPOCH + datetime.timedelta(days=k[0]),
+            "source_sort": k[1], **{c: rec[c] for c in _VALUE_COLS},
+            "source_file": rec["source_file"], "line_no": rec["line_no"],
+        })
+
+    for pdf in batches:
+        pdf = pdf.sort_values(["source_file", "line_no"], kind="mergesort")
+        for r in pdf.itertuples(index=False):
+            k = (_day_number(r.snapshot_date), r.source_sort)
+            rec = {"source_file": r.source_file, "line_no": int(r.line_no),
+                   **{c: _none(getattr(r, c)) for c in _VALUE_COLS}}
+            for c in ("mrp", "price", "rating_count", "inventory"):
+                if rec[c] is not None:
+                    rec[c] = int(rec[c])
+            old = rows.get(k)
+            if old is not None and (old["source_file"], old["line_no"]) <= (rec["source_file"], rec["line_no"]):
+                continue
+            if old is not None:
+                emit(-1, k, old, False, False)
+            new_sort_product = old is None and k[1] not in sorts_before
+            if new_sort_product:
+                sorts_before.add(k[1])
+            rows[k] = rec
+            emit(1, k, rec, old is None, new_sort_product)
+
+    if not out:
+        return
+    if not existed:
+        for rec in out:
+            if rec["sign"] == 1 and rec["new_key"]:
+                rec["new_product"] = True
+                break
+    keys = sorted(rows)
+    state.update(tuple([
+        [k[0] for k in keys], [k[1] for k in keys],
+        [rows[k]["source_file"] for k in keys], [rows[k]["line_no"] for k in keys],
+        [rows[k]["brand"] for k in keys], [rows[k]["mrp"] for k in keys],
+        [rows[k]["price"] for k in keys], [rows[k]["rating"] for k in keys],
+        [rows[k]["rating_count"] for k in keys], [rows[k]["inventory"] for k in keys],
+        [rows[k]["discount_pct"] for k in keys],
+    ]))
+    seq += 1
+    out.append({"kind": "rollup", "sign": 0, "seq": seq, "product_id": product_id,
+                **_rollup(rows)})
+    frame = pd.DataFrame(out, columns=[f.name for f in CHANGELOG_SCHEMA.fields])
+    yield frame
+
+
+def changelog(lines: DataFrame) -> DataFrame:
+    """The streaming changelog of the products table from normalised lines.
+
+    ``lines`` carries INPUT_COLUMNS with snapshot_date already a date and
+    discount_pct derived.
+    """
+    return (lines.select(*INPUT_COLUMNS)
+            .groupBy("product_id")
+            .applyInPandasWithState(product_changes, CHANGELOG_SCHEMA, STATE_SCHEMA,
+                                    "append", GroupStateTimeout.NoTimeout))
+
