@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.operators.ingest import clean_snapshots
 from pricelens.plans import batch_reports as batch
 from pricelens.plans import (
-    brands, catalog, dashboard, files, load, model, monitoring, pipelines, publish,
+    brands, catalog, dashboard, files, incremental, load, model, monitoring, pipelines,
+    publish,
 )
 from pricelens.session import work_dir, work_name
 from pricelens.sources import tables
 from pricelens.sources.jdbc import Connection
 from pricelens.streaming import ingest as stream_ingest
+from pricelens.streaming import monitors as stream_monitors
 from pricelens.sources.store import overwrite
 
 
@@ -363,3 +365,20 @@ def stream_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
 def stream_product_rollup(spark: SparkSession, folder: str) -> DataFrame:
     root = _snapshot_stream_root(spark, folder, "stream_product_rollup")
     return stream_ingest.product_rollup_view(spark, root)
+
+
+def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_monitors.run_quarantine_stream(
+        spark, tables.table_path(folder, "listing_snapshots"), work_dir(spark, "stream_quarantine"))
+
+
+def stream_request_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_monitors.run_request_window_stream(
+        spark, tables.table_path(folder, "brand_requests"), work_dir(spark, "stream_requests"))
+
+
+def incremental_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every delivery in daily runs of arrival; return the final table."""
+    return incremental.incremental_load(
+        spark, work_dir(spark, "incremental_products"),
+        tables.snapshot_files(spark, folder), tables.listing_snapshots(spark, folder))
