@@ -22,11 +22,37 @@ def _read(name: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
+# jobs whose result is stated by reference SQL named for what it computes
+# rather than after the job (streamed and copied variants of batch results)
+SHARED_SQL = {
+    "incremental_snapshot_load": "delivered_snapshot_rows",
+    "stream_snapshot_ingest": "products_core",
+    "stream_load_summary": "load_summary",
+    "stream_catalog_summary": "catalog_summary",
+    "stream_product_rollup": "product_stock_bands",
+    "stream_quarantine": "quarantine_bad_rows",
+    "stream_request_windows": "request_windows",
+}
+
+
 def available() -> list[str]:
+    """Names of the SQL files (each a report or a shared result)."""
     return sorted(f[:-4] for f in os.listdir(SQL_DIR)
                   if f.endswith(".sql") and f != "products.sql")
 
 
+# SQL files that state a shared result and are not themselves a job
+SHARED_ONLY = {"products_core", "product_stock_bands", "delivered_snapshot_rows",
+               "request_windows"}
+
+
+def checked_jobs() -> dict[str, str]:
+    """Job name -> reference SQL name, for every job that has reference SQL."""
+    jobs = {name: name for name in available() if name not in SHARED_ONLY}
+    jobs.update(SHARED_SQL)
+    return jobs
+
+
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for report ``name`` over the raw tables."""
     body = _read(name)

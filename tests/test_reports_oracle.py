@@ -1,4 +1,9 @@
-"""Every report with reference SQL matches DuckDB, rows and order."""
+"""Every job with reference SQL matches DuckDB: columns, rows and order.
+
+Fast reports run on the sf0.01 tables and on the odd-rows copy (nulls,
+repeated rows and keys); streaming, incremental and database jobs, which run
+many small Spark jobs each, run on the sf0.001 tables.
+"""
 
 from __future__ import annotations
 
@@ -9,18 +14,34 @@ from pricelens.plans import oracle
 
 from compare import assert_same, duck
 
-REPORTS = oracle.available()
+SLOW = {"incremental_snapshot_load", "stream_snapshot_ingest", "stream_load_summary",
+        "stream_catalog_summary", "stream_product_rollup", "stream_quarantine",
+        "stream_request_windows", "copy_and_verify", "copy_reconciliation",
+        "database_extract"}
+CHECKED = oracle.checked_jobs()
+FAST = sorted(n for n in CHECKED if n not in SLOW)
+
+
+def _ordered(sql: str) -> bool:
+    return "order by" in sql.lower().rsplit(")", 1)[-1]
+
+
+def _check(spark, folder, name):
+    sql = oracle.reference_sql(CHECKED[name])
+    df = getattr(jobs, name)(spark, folder)
+    assert_same(df, duck(folder), sql, ordered=_ordered(sql))
+
+
+@pytest.mark.parametrize("name", FAST)
+def test_matches_reference(spark, sf001, name):
+    _check(spark, sf001, name)
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    sql = oracle.reference_sql(name)
-    assert_same(df, duck(sf001), sql, ordered="order by" in sql.lower().rsplit(")", 1)[-1])
+@pytest.mark.parametrize("name", FAST)
+def test_matches_reference_on_odd_rows(spark, odd_dir, name):
+    _check(spark, odd_dir, name)
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference_on_odd_rows(spark, odd_dir, name):
-    df = getattr(jobs, name)(spark, odd_dir)
-    sql = oracle.reference_sql(name)
-    assert_same(df, duck(odd_dir), sql, ordered="order by" in sql.lower().rsplit(")", 1)[-1])
+@pytest.mark.parametrize("name", sorted(SLOW))
+def test_slow_job_matches_reference(spark, sf0001, name):
+    _check(spark, sf0001, name)
