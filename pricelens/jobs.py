@@ -18,7 +18,7 @@ from pricelens.plans import (
     brands, catalog, dashboard, files, incremental, load, model, monitoring, pipelines,
     publish,
 )
-from pricelens.session import work_dir, work_name
+from pricelens.session import stored_root, work_dir, work_name
 from pricelens.sources import tables
 from pricelens.sources.jdbc import Connection
 from pricelens.streaming import ingest as stream_ingest
@@ -27,7 +27,20 @@ from pricelens.sources.store import overwrite
 
 
 def products(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean products table over the raw lines in ``folder``."""
+    """The clean products table over the raw lines in ``folder``.
+
+    Cleaning (a shuffle of every raw line to de-duplicate keys) runs once per
+    version of the raw table: the result is stored day-partitioned below the
+    checkpoint folder and every report reads it back, with column pruning and
+    day pruning on the stored files.
+    """
+    raw = tables.listing_snapshots(spark, folder)
+    fingerprint = tables.table_fingerprint(spark, folder, "listing_snapshots")
+    return load.stored_products(spark, raw, stored_root(spark), fingerprint)
+
+
+def cleaned_in_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean products table as one lazy plan over the raw lines (not stored)."""
     return clean_snapshots(tables.listing_snapshots(spark, folder))
 
 

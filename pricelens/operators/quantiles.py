@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.measures import int_div
+from pricelens.functions.measures import int_div, round_ratio
 
 # quantile p expressed as (numerator, denominator): position = n*num/den + 1/2
 BOX_QUANTILES = {"q1": (1, 4), "median": (1, 2), "q3": (3, 4)}
@@ -105,3 +105,33 @@ def box_statistics(values: DataFrame, group: list[str], value: str,
         (F.col("_uw").cast("double") / unit).alias("upper_whisker"),
         F.col("outliers").cast("long").alias("outliers"),
     )
+
+
+def median_table(df: DataFrame, group: list[str], value: str, scale: int, decimals: int,
+                 alias: str) -> DataFrame:
+    """Exact interpolated median of ``value`` per group, rounded half away.
+
+    Computed from the (group, value) histogram, so it can sit beside distinct
+    counts without carrying per-value buffers through their extra grouping
+    level.  ``value`` has at most ``scale`` decimals.
+    """
+    vals = df.select(*group, F.round(F.col(value) * F.lit(10 ** scale)).cast("long").alias("_v"))
+    ranked = histogram_ranks(vals, group, "_v")
+    med = type5_quantiles(ranked, group, "_v", {"_m": (1, 2)})
+    twice = F.round(F.col("_m") * 2).cast("long")
+    units = round_ratio(twice, F.lit(2 * 10 ** (scale - decimals)))
+    return med.select(*group, (units.cast("double") / F.lit(float(10 ** decimals))).alias(alias))
+
+
+def join_on_groups(left: DataFrame, right: DataFrame, group: list[str]) -> DataFrame:
+    """Left join two per-group results on their (possibly null) group keys."""
+    if not group:
+        one = right.agg(*[F.max(c).alias(c) for c in right.columns])
+        return left.crossJoin(one)
+    renamed = right.select(*[F.col(g).alias(f"_r_{g}") for g in group],
+                           *[c for c in right.columns if c not in group])
+    cond = None
+    for g in group:
+        c = F.col(g).eqNullSafe(F.col(f"_r_{g}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, "left").drop(*[f"_r_{g}" for g in group])

@@ -21,6 +21,7 @@ from pricelens.functions.measures import (
     percent_of, range_rounded, rated_mean, round_half_even, round_sum_ratio,
     scaled,
 )
+from pricelens.operators.quantiles import join_on_groups, median_table
 from pricelens.operators.rollup import product_rollup
 from pricelens.schema import ORGANIC_SORTS
 
@@ -47,15 +48,20 @@ def discount_distribution(products: DataFrame) -> DataFrame:
 
 def sort_mode_comparison(products: DataFrame) -> DataFrame:
     """The listing orders side by side on discount, rating, reviews and price."""
-    return (products.groupBy("source_sort").agg(
+    main = products.groupBy("source_sort").agg(
         F.count_distinct("product_id").alias("unique_products"),
         discount_mean().alias("avg_discount_pct"),
-        median_rounded("discount_pct", 1, DISCOUNT_SCALE).alias("median_discount_pct"),
         rated_mean(decimals=2).alias("avg_rating"),
         mean_rounded("rating_count", 0).alias("avg_rating_count"),
         mean_rounded("mrp", 0).alias("avg_mrp"),
         mean_rounded("price", 0).alias("avg_price"),
-    ).orderBy(F.col("avg_discount_pct").desc_nulls_last(), F.col("source_sort").asc_nulls_last()))
+    )
+    med = median_table(products, ["source_sort"], "discount_pct", DISCOUNT_SCALE, 1,
+                       "median_discount_pct")
+    return (join_on_groups(main, med, ["source_sort"])
+            .select("source_sort", "unique_products", "avg_discount_pct", "median_discount_pct",
+                    "avg_rating", "avg_rating_count", "avg_mrp", "avg_price")
+            .orderBy(F.col("avg_discount_pct").desc_nulls_last(), F.col("source_sort").asc_nulls_last()))
 
 
 def organic_brands(products: DataFrame, organic=ORGANIC_SORTS) -> DataFrame:
@@ -186,10 +192,12 @@ def stable_vs_transient(products: DataFrame) -> DataFrame:
         band_left_closed(F.sum(s).over(w).cast("double")
                          / (F.count(s).over(w) * F.lit(10 ** DISCOUNT_SCALE))).alias("disc_bucket"),
     ).where(F.col("cohort").isNotNull())
-    return (labelled.groupBy("disc_bucket", "cohort").agg(
-                F.count_distinct("product_id").alias("unique_products"),
-                mean_rounded("rating", 3, RATING_SCALE).alias("avg_rating"),
-                median_rounded("rating", 3, RATING_SCALE).alias("median_rating"))
+    keys = ["disc_bucket", "cohort"]
+    main = labelled.groupBy(*keys).agg(
+        F.count_distinct("product_id").alias("unique_products"),
+        mean_rounded("rating", 3, RATING_SCALE).alias("avg_rating"))
+    med = median_table(labelled, keys, "rating", RATING_SCALE, 3, "median_rating")
+    return (join_on_groups(main, med, keys)
             .orderBy(F.col("disc_bucket").cast("binary"), F.col("cohort").cast("binary")))
 
 

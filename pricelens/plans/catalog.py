@@ -16,6 +16,7 @@ from pricelens.functions.measures import (
     round_sum_ratio, scaled,
 )
 from pricelens.operators import sequences
+from pricelens.operators.quantiles import join_on_groups, median_table
 from pricelens.operators.rollup import history_position, product_rollup
 
 
@@ -89,14 +90,19 @@ def sort_mode_overlap(products: DataFrame) -> DataFrame:
 
 def category_discount_summary(products: DataFrame) -> DataFrame:
     """Discount and rating levels by master category and article type."""
-    return (products.groupBy("master_category", "article_type").agg(
+    keys = ["master_category", "article_type"]
+    main = products.groupBy(*keys).agg(
         F.count_distinct("product_id").alias("products"),
         F.count_distinct("brand").alias("brands"),
         F.count(F.lit(1)).alias("rows"),
         discount_mean().alias("avg_discount"),
-        median_rounded("discount_pct", 1, DISCOUNT_SCALE).alias("median_discount"),
         rated_mean(decimals=2).alias("avg_rating"),
-    ).orderBy(F.col("master_category").asc_nulls_last(), F.col("article_type").asc_nulls_last()))
+    )
+    med = median_table(products, keys, "discount_pct", DISCOUNT_SCALE, 1, "median_discount")
+    return (join_on_groups(main, med, keys)
+            .select(*keys, "products", "brands", "rows", "avg_discount", "median_discount",
+                    "avg_rating")
+            .orderBy(F.col("master_category").asc_nulls_last(), F.col("article_type").asc_nulls_last()))
 
 
 def discount_label_check(products: DataFrame, tolerance: float = 1.0) -> DataFrame:

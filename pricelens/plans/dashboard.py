@@ -15,7 +15,7 @@ from pricelens.functions.measures import (
     DISCOUNT_SCALE, discount_mean, flag_percent, mean_rounded, median_rounded,
     range_rounded, rated_mean, scaled,
 )
-from pricelens.operators.quantiles import box_statistics
+from pricelens.operators.quantiles import box_statistics, join_on_groups, median_table
 from pricelens.operators.rollup import product_stock_path
 
 DEFAULT_BRAND = "Vellmora"
@@ -23,14 +23,17 @@ DEFAULT_BRAND = "Vellmora"
 
 def catalog_summary(products: DataFrame) -> DataFrame:
     """One row of headline figures, even for an empty table."""
-    return products.agg(
+    main = products.agg(
         F.count_distinct("product_id").alias("total_products"),
         F.count_distinct("brand").alias("total_brands"),
         F.count_distinct("snapshot_date").alias("days_tracked"),
         discount_mean().alias("avg_discount"),
-        median_rounded("discount_pct", 1, DISCOUNT_SCALE).alias("median_discount"),
         rated_mean(decimals=2).alias("avg_rating"),
     )
+    med = median_table(products, [], "discount_pct", DISCOUNT_SCALE, 1, "median_discount")
+    return join_on_groups(main, med, []).select(
+        "total_products", "total_brands", "days_tracked", "avg_discount", "median_discount",
+        "avg_rating")
 
 
 def discount_band_products(products: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.measures import discount_mean
 from pricelens.operators.ingest import clean_snapshots
+from pricelens.schema import PRODUCTS_COLUMN_NAMES, PRODUCTS_SCHEMA
 from pricelens.sources.store import overwrite_partitioned
 
 
@@ -36,7 +39,39 @@ def ingest_snapshots(spark: SparkSession, raw: DataFrame, target: str,
     return stored
 
 
+# bump when the cleaning rules change, so tables stored by older code are not reused
+INGEST_VERSION = 1
+
+
+def stored_products(spark: SparkSession, raw: DataFrame, root: str, fingerprint: str) -> DataFrame:
+    """The products table of ``raw``, stored once under ``root`` and reused.
+
+    ``fingerprint`` identifies the raw input (see ``tables.table_fingerprint``);
+    a table stored for the same input and cleaning rules is read back instead
+    of cleaning the lines again.  Writing goes to a fresh folder that becomes
+    visible only when complete (its ``_SUCCESS`` marker), so concurrent or
+    failed runs never expose a partial table.
+    """
+    target = f"{root}/v{INGEST_VERSION}-{fingerprint}"
+    fs, jtarget = _fs(spark, target)
+    if not fs.exists(jtarget):
+        staging = f"{target}.staging-{uuid.uuid4().hex}"
+        overwrite_partitioned(clean_snapshots(raw), staging, partition_by="snapshot_date")
+        _, jstaging = _fs(spark, staging)
+        # the rename publishes the finished table; if another run published
+        # first, its table (same input, same rules) is used
+        fs.rename(jstaging, jtarget)
+    return read_products(spark, target)
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
 def read_products(spark: SparkSession, path: str) -> DataFrame:
-    """The stored products table with its columns in their usual order."""
-    from pricelens.schema import PRODUCTS_COLUMN_NAMES
-    return spark.read.parquet(path).select(*PRODUCTS_COLUMN_NAMES)
+    """The stored products table with its columns in their usual order.
+
+    The schema is given, so the day folders read back as a date column.
+    """
+    return spark.read.schema(PRODUCTS_SCHEMA).parquet(path).select(*PRODUCTS_COLUMN_NAMES)

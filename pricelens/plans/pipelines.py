@@ -9,6 +9,7 @@ old set to the new set at once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,13 @@ def _write_all(spark: SparkSession, results: dict[str, DataFrame], root: str) ->
     fails and readers keep the previous complete set.
     """
     def write(_unused: DataFrame, path: str) -> None:
-        for name, df in results.items():
-            overwrite(df, f"{path}/{name}")
+        # the results are independent jobs: submitting them together lets the
+        # scheduler fill the cluster with several small plans at once
+        with ThreadPoolExecutor(max_workers=len(results)) as pool:
+            futures = [pool.submit(overwrite, df, f"{path}/{name}")
+                       for name, df in results.items()]
+            for future in futures:
+                future.result()
 
     marker = spark.range(1)
     return publish_version(spark, marker, root, write=write)

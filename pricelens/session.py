@@ -50,3 +50,8 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "pricelens", job, uuid.uuid4().hex)
+
+
+def stored_root(spark: SparkSession) -> str:
+    """Folder of tables stored once per input and reused across runs."""
+    return os.path.join(checkpoint_dir(spark), "pricelens", "stored_products")

@@ -8,6 +8,7 @@ query does not use and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def table_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
+    """A digest of a table's files (paths, sizes, modification times).
+
+    Any rewrite of the table changes it, so stored results derived from the
+    table can be reused exactly while it is unchanged.
+    """
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(path)
+    parts = []
+    if status.isDirectory():
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            parts.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+    else:
+        parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:32]
+
+
 def listing_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "listing_snapshots")
 
