@@ -25,6 +25,7 @@ import datetime
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -76,20 +77,20 @@ INPUT_COLUMNS = ["product_id", "snapshot_date", "source_sort", "source_file", "l
                  *_VALUE_COLS]
 
 
-def _none(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
+def _plain(column: pd.Series) -> list:
+    """Column values as Python objects, missing markers (NaN, NA, NaT) as None."""
+    if not column.hasnans:
+        return column.tolist()
+    if column.dtype.kind == "f":
+        return [None if v != v else v for v in column.tolist()]
+    return column.astype(object).where(column.notna(), None).tolist()
+
+
+def _as_int(values: list) -> list:
+    return [None if v is None else int(v) for v in values]
 
 
 def _day_number(d) -> int:
-    if isinstance(d, pd.Timestamp):
-        d = d.date()
     if isinstance(d, datetime.datetime):
         d = d.date()
     return (d - _EPOCH).days
@@ -98,9 +99,8 @@ def _day_number(d) -> int:
 def _rollup(rows: dict) -> dict:
     """Stock path and mean discount of one product from its current rows."""
     order = sorted(rows)  # (day, sort) order
-    inv = [rows[k]["inventory"] for k in order if rows[k]["inventory"] is not None]
-    disc = [rows[k]["discount_pct"] for k in order if rows[k]["discount_pct"] is not None]
-    tenths = [int(round(d * 10)) for d in disc]
+    inv = [rows[k][6] for k in order if rows[k][6] is not None]
+    tenths = [int(round(rows[k][7] * 10)) for k in order if rows[k][7] is not None]
     return {
         "first_inventory": inv[0] if inv else None,
         "last_inventory": inv[-1] if inv else None,
@@ -110,48 +110,62 @@ def _rollup(rows: dict) -> dict:
     }
 
 
+# a stored row: (source_file, line_no, brand, mrp, price, rating, inventory,
+# discount_pct, rating_count); the tuple order keeps the arrival order first
+_STATE_ORDER = ["files", "lines", "brands", "mrps", "prices", "ratings", "inventories",
+                "discounts", "rating_counts"]
+_ROW_VALUES = ["brand", "mrp", "price", "rating", "inventory", "discount_pct", "rating_count"]
+_OUT_COLUMNS = [f.name for f in CHANGELOG_SCHEMA.fields]
+
+
 def product_changes(key, batches: Iterator[pd.DataFrame], state):
-    """State function: merge new lines of one product, emit its changelog."""
+    """State function: merge new lines of one product, emit its changelog.
+
+    Works on plain Python lists: a product has few rows, so per-row pandas
+    calls would cost more than the work itself.
+    """
     (product_id,) = key
     rows: dict = {}
     existed = state.exists
     if existed:
-        values = dict(zip([n for n, _ in STATE_FIELDS], state.get))
-        for i, day in enumerate(values["days"]):
-            k = (day, values["sorts"][i])
-            rows[k] = {"source_file": values["files"][i], "line_no": values["lines"][i],
-                       "brand": values["brands"][i], "mrp": values["mrps"][i],
-                       "price": values["prices"][i], "rating": values["ratings"][i],
-                       "rating_count": values["rating_counts"][i],
-                       "inventory": values["inventories"][i],
-                       "discount_pct": values["discounts"][i]}
+        st = dict(zip([n for n, _ in STATE_FIELDS], state.get))
+        cols = [st[n] for n in _STATE_ORDER]
+        for i, day in enumerate(st["days"]):
+            rows[(day, st["sorts"][i])] = tuple(c[i] for c in cols)
     sorts_before = {s for _, s in rows}
-    out = []
-    seq = 0
+    out = {c: [] for c in _OUT_COLUMNS}
 
     def emit(sign, k, rec, new_key, new_sort_product):
-        nonlocal seq
-        seq += 1
-        out.append({
-            "kind": "change", "sign": sign, "seq": seq, "new_key": new_key,
-            "new_sort_product": new_sort_product, "new_product": False,
-            "product_id": product_id,
-            "snapshot_date": _EPOCH + datetime.timedelta(days=k[0]),
-            "source_sort": k[1], **{c: rec[c] for c in _VALUE_COLS},
-            "source_file": rec["source_file"], "line_no": rec["line_no"],
-        })
+        out["kind"].append("change")
+        out["sign"].append(sign)
+        out["seq"].append(len(out["seq"]) + 1)
+        out["new_key"].append(new_key)
+        out["new_sort_product"].append(new_sort_product)
+        out["new_product"].append(False)
+        out["product_id"].append(product_id)
+        out["snapshot_date"].append(_EPOCH + datetime.timedelta(days=k[0]))
+        out["source_sort"].append(k[1])
+        out["source_file"].append(rec[0])
+        out["line_no"].append(rec[1])
+        for name, value in zip(_ROW_VALUES, rec[2:]):
+            out[name].append(value)
+        for name in ("first_inventory", "last_inventory", "max_inventory",
+                     "days_present", "avg_discount"):
+            out[name].append(None)
 
     for pdf in batches:
-        pdf = pdf.sort_values(["source_file", "line_no"], kind="mergesort")
-        for r in pdf.itertuples(index=False):
-            k = (_day_number(r.snapshot_date), r.source_sort)
-            rec = {"source_file": r.source_file, "line_no": int(r.line_no),
-                   **{c: _none(getattr(r, c)) for c in _VALUE_COLS}}
-            for c in ("mrp", "price", "rating_count", "inventory"):
-                if rec[c] is not None:
-                    rec[c] = int(rec[c])
+        col = {c: _plain(pdf[c]) for c in INPUT_COLUMNS}
+        for c in ("line_no", "mrp", "price", "rating_count", "inventory"):
+            col[c] = _as_int(col[c])
+        order = sorted(range(len(col["line_no"])),
+                       key=lambda i: (col["source_file"][i], col["line_no"][i]))
+        for i in order:
+            k = (_day_number(col["snapshot_date"][i]), col["source_sort"][i])
+            rec = (col["source_file"][i], col["line_no"][i], col["brand"][i], col["mrp"][i],
+                   col["price"][i], col["rating"][i], col["inventory"][i],
+                   col["discount_pct"][i], col["rating_count"][i])
             old = rows.get(k)
-            if old is not None and (old["source_file"], old["line_no"]) <= (rec["source_file"], rec["line_no"]):
+            if old is not None and old[:2] <= rec[:2]:
                 continue
             if old is not None:
                 emit(-1, k, old, False, False)
@@ -161,27 +175,28 @@ def product_changes(key, batches: Iterator[pd.DataFrame], state):
             rows[k] = rec
             emit(1, k, rec, old is None, new_sort_product)
 
-    if not out:
+    if not out["seq"]:
         return
     if not existed:
-        for rec in out:
-            if rec["sign"] == 1 and rec["new_key"]:
-                rec["new_product"] = True
-                break
+        out["new_product"][out["new_key"].index(True)] = True
     keys = sorted(rows)
-    state.update(tuple([
-        [k[0] for k in keys], [k[1] for k in keys],
-        [rows[k]["source_file"] for k in keys], [rows[k]["line_no"] for k in keys],
-        [rows[k]["brand"] for k in keys], [rows[k]["mrp"] for k in keys],
-        [rows[k]["price"] for k in keys], [rows[k]["rating"] for k in keys],
-        [rows[k]["rating_count"] for k in keys], [rows[k]["inventory"] for k in keys],
-        [rows[k]["discount_pct"] for k in keys],
-    ]))
-    seq += 1
-    out.append({"kind": "rollup", "sign": 0, "seq": seq, "product_id": product_id,
-                **_rollup(rows)})
-    frame = pd.DataFrame(out, columns=[f.name for f in CHANGELOG_SCHEMA.fields])
-    yield frame
+    stored = [[rows[k][j] for k in keys] for j in range(len(_STATE_ORDER))]
+    by_name = dict(zip(_STATE_ORDER, stored))
+    state.update(tuple([[k[0] for k in keys], [k[1] for k in keys]]
+                       + [by_name[n] for n, _ in STATE_FIELDS[2:]]))
+    roll = _rollup(rows)
+    for c in _OUT_COLUMNS:
+        out[c].append(None)
+    out["kind"][-1], out["sign"][-1] = "rollup", 0
+    out["seq"][-1], out["product_id"][-1] = len(out["seq"]), product_id
+    for name, value in roll.items():
+        out[name][-1] = value
+    # one object block: far cheaper to build than typed columns, and Arrow
+    # converts it to the declared output types
+    grid = np.empty((len(out["seq"]), len(_OUT_COLUMNS)), dtype=object)
+    for j, c in enumerate(_OUT_COLUMNS):
+        grid[:, j] = out[c]
+    yield pd.DataFrame(grid, columns=_OUT_COLUMNS)
 
 
 def changelog(lines: DataFrame) -> DataFrame:
