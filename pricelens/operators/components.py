@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.joins import broadcast_if_small
+
 
 def min_label_components(edges: DataFrame, node: str, via: str,
                          max_rounds: int = 100) -> DataFrame:
@@ -26,7 +28,10 @@ def min_label_components(edges: DataFrame, node: str, via: str,
     edges = edges.select(via, node).distinct().checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
     for _ in range(max_rounds):
-        via_label = (edges.join(labels, node)
+        # labels hold one row per node; broadcast them when measured small so
+        # the edges of a hub node (a hot brand) are not gathered on one task
+        node_labels = broadcast_if_small(labels)
+        via_label = (edges.join(node_labels, node)
                      .groupBy(via).agg(F.min("label").alias("via_label")))
         proposed = (edges.join(via_label, via)
                     .groupBy(node).agg(F.min("via_label").alias("proposed")))

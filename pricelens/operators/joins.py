@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# lookup tables up to this many rows are shipped to every task
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``lookup`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The size is measured, not assumed: the lookup is counted (one small job
+    over an already aggregated frame).  Beyond the bound the lookup stays a
+    plain side of a shuffled join, where adaptive execution splits skewed keys.
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup

@@ -18,6 +18,7 @@ from pricelens.functions.measures import (
 )
 from pricelens.functions.text import brand_norm
 from pricelens.operators.components import min_label_components
+from pricelens.operators.joins import broadcast_if_small
 from pricelens.operators.rollup import history_position, product_rollup
 from pricelens.schema import SORT_MODES
 
@@ -168,7 +169,9 @@ def brand_spelling_variants(products: DataFrame) -> DataFrame:
     norms = _brand_norms(products)
     pairs = (products.where(F.col("brand").isNotNull())
              .select("brand", "product_id").distinct())
-    with_norm = pairs.join(norms.select("brand", "norm_brand"), "brand")
+    # one row per brand text: broadcast when measured small, so the pairs of
+    # a hot brand are not shuffled onto one task
+    with_norm = pairs.join(broadcast_if_small(norms.select("brand", "norm_brand")), "brand")
     per_norm_products = with_norm.groupBy("norm_brand").agg(
         F.count_distinct("product_id").alias("products"))
     per_norm = norms.groupBy("norm_brand").agg(
@@ -197,7 +200,9 @@ def request_brand_resolution(products: DataFrame, requests: DataFrame) -> DataFr
     resolved_texts = (texts.join(exact, texts["brand"] == exact["_known"], "left")
                       .join(best, F.col("_norm") == F.col("norm_brand"), "left")
                       .select("brand", "_known", "_by_norm"))
-    joined = requests.join(resolved_texts, "brand", "left")
+    # one row per distinct request text; the most-asked brand would otherwise
+    # gather its requests on one task
+    joined = requests.join(broadcast_if_small(resolved_texts), "brand", "left")
     match = (F.when(F.col("brand").isNull(), "null")
              .when(F.col("_known").isNotNull(), "exact")
              .when(F.col("_by_norm").isNotNull(), "normalized")
