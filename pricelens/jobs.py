@@ -375,6 +375,11 @@ def stream_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
     return stream_ingest.catalog_summary_view(spark, root)
 
 
+def stream_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    root = _snapshot_stream_root(spark, folder, "stream_daily_trend")
+    return stream_ingest.daily_trend_view(spark, root)
+
+
 def stream_product_rollup(spark: SparkSession, folder: str) -> DataFrame:
     root = _snapshot_stream_root(spark, folder, "stream_product_rollup")
     return stream_ingest.product_rollup_view(spark, root)

@@ -3,7 +3,8 @@ the incrementally maintained load views.
 
 Each micro-batch writes, under ``<root>/<view>/batch_id=<n>``, its changelog
 rows and small signed deltas (per listing order, per day, per brand, per
-discount value), then a commit marker.  Writing is idempotent per batch id, so
+discount value), the updated running totals of every (day, listing order) it
+touched, then a commit marker.  Writing is idempotent per batch id, so
 a batch replayed after a failure overwrites its own output; the stream's
 checkpoint (``<root>/_checkpoint``) holds the operator state and progress, so a
 restart resumes without losing or double counting lines.  Readers fold only
@@ -23,10 +24,15 @@ from pricelens.operators.ingest import conform, keep_first_arrival, normalise, w
 from pricelens.operators.quantiles import histogram_ranks, type5_quantiles
 from pricelens.schema import CORE_PRODUCT_COLUMNS, RAW_SNAPSHOT_SCHEMA
 from pricelens.streaming.changelog import changelog
-from pricelens.streaming.sources import file_stream
+from pricelens.streaming.sources import file_stream, path_exists
 
 VIEWS = ["changelog", "rollup", "sort_delta", "days", "catalog_delta", "brand_delta",
-         "discount_hist"]
+         "discount_hist", "day_totals"]
+
+DAY_KEY = ["snapshot_date", "source_sort"]
+# exact running sums per (day, listing order): keys, scaled discount, scaled
+# rating above 0 and inventory, each with its count of non-null values
+DAY_TOTALS = ["keys", "disc_sum", "disc_n", "rating_sum", "rating_n", "inv_sum", "inv_n"]
 
 
 def read_snapshot_stream(spark: SparkSession, source: str,
@@ -76,12 +82,61 @@ def _write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         }
         for view, df in parts.items():
             df.write.mode("overwrite").parquet(f"{root}/{view}/batch_id={batch_id}")
+        _update_day_totals(batch.sparkSession, root, batch_id, _day_deltas(changes))
         (batch.sparkSession.range(1).select(F.lit(batch_id).alias("committed"))
          .write.mode("overwrite").parquet(f"{root}/committed/batch_id={batch_id}"))
     finally:
         batch.unpersist()
 
 
+def _day_deltas(changes: DataFrame) -> DataFrame:
+    """Signed changes of the day totals in one micro-batch."""
+    plus = F.col("sign")
+
+    def signed_sum(value):
+        return F.coalesce(F.sum(plus * value), F.lit(0)).cast("long")
+
+    def signed_count(value):
+        return F.sum(F.when(value.isNotNull(), plus).otherwise(0)).cast("long")
+
+    disc = scaled("discount_pct", DISCOUNT_SCALE)
+    rated = scaled(F.when(F.col("rating") > 0, F.col("rating")), RATING_SCALE)
+    inv = F.col("inventory")
+    return changes.groupBy(*DAY_KEY).agg(
+        F.count_if(F.col("new_key")).cast("long").alias("keys"),
+        signed_sum(disc).alias("disc_sum"), signed_count(disc).alias("disc_n"),
+        signed_sum(rated).alias("rating_sum"), signed_count(rated).alias("rating_n"),
+        signed_sum(inv).alias("inv_sum"), signed_count(inv).alias("inv_n"))
+
+
+def _latest_day_totals(spark: SparkSession, root: str,
+                       before: int | None = None) -> DataFrame | None:
+    """The newest committed totals row of every (day, listing order).
+
+    With ``before``, only batches numbered below it count, so a batch replayed
+    after a failure never reads its own earlier, uncommitted output.
+    """
+    if not (path_exists(spark, f"{root}/committed") and path_exists(spark, f"{root}/day_totals")):
+        return None
+    rows = _committed(spark, root, "day_totals")
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    w = Window.partitionBy(*DAY_KEY).orderBy(F.col("batch_id").desc())
+    return (rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+            .select(*DAY_KEY, *DAY_TOTALS))
+
+
+def _update_day_totals(spark: SparkSession, root: str, batch_id: int, deltas: DataFrame) -> None:
+    """Write the new totals of the days this batch changed; others keep theirs."""
+    prior = _latest_day_totals(spark, root, before=batch_id)
+    totals = deltas
+    if prior is not None:
+        touched = prior.join(deltas.select(*DAY_KEY), DAY_KEY, "left_semi")
+        totals = (touched.unionByName(deltas).groupBy(*DAY_KEY)
+                  .agg(*[F.sum(c).alias(c) for c in DAY_TOTALS]))
+    totals.write.mode("overwrite").parquet(f"{root}/day_totals/batch_id={batch_id}")
+
+
 def run_snapshot_stream(spark: SparkSession, source: str, root: str,
                         files_per_trigger: int | None = None) -> None:
     """Consume every file available under ``source`` and stop.
@@ -147,6 +202,21 @@ def catalog_summary_view(spark: SparkSession, root: str) -> DataFrame:
                 "avg_rating"))
 
 
+def daily_trend_view(spark: SparkSession, root: str) -> DataFrame:
+    """The daily trend per listing order from the newest totals of each day."""
+    totals = _latest_day_totals(spark, root)
+    if totals is None:
+        totals = spark.createDataFrame([], "snapshot_date date, source_sort string, "
+                                       + ", ".join(f"{c} long" for c in DAY_TOTALS))
+    return totals.select(
+        *DAY_KEY,
+        F.col("keys").cast("long").alias("products_listed"),
+        round_sum_ratio(F.col("disc_sum"), F.col("disc_n"), DISCOUNT_SCALE, 1).alias("avg_discount"),
+        round_sum_ratio(F.col("rating_sum"), F.col("rating_n"), RATING_SCALE, 3).alias("avg_rating"),
+        round_sum_ratio(F.col("inv_sum"), F.col("inv_n"), 0, 0).alias("avg_inventory"),
+    ).orderBy(*DAY_KEY)
+
+
 def product_rollup_view(spark: SparkSession, root: str) -> DataFrame:
     """The latest stock path and band of every product."""
     w = Window.partitionBy("product_id").orderBy(F.col("batch_id").desc(), F.col("seq").desc())

@@ -13,6 +13,12 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(jpath).isDirectory()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def file_stream(spark: SparkSession, source: str, schema: T.StructType,
                 files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over a folder, or over one file by name."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricelens.operators.ingest import clean_snapshots
 from pricelens.operators.rollup import product_rollup
 from pricelens.plans.dashboard import catalog_summary
+from pricelens.plans.batch_reports import daily_trend
 from pricelens.plans.files import quarantine_bad_rows
 from pricelens.plans.load import load_summary
 from pricelens.schema import CORE_PRODUCT_COLUMNS
@@ -69,6 +70,8 @@ def test_stream_ingest_restarts_and_matches_batch(spark, split_lines):
                    "discount_bucket"]
     assert _sorted(stream_ingest.product_rollup_view(spark, root)) == \
         _sorted(product_rollup(batch_products).select(*rollup_cols))
+    assert _sorted(stream_ingest.daily_trend_view(spark, root)) == \
+        _sorted(daily_trend(batch_products))
     batches = spark.read.parquet(os.path.join(root, "committed")).count()
     assert batches >= 5
 
