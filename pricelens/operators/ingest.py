@@ -19,7 +19,7 @@ the shuffle has no hot partitions even when one brand holds a third of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import strict_day, try_day
@@ -59,11 +59,19 @@ def normalise(rows: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def keep_first_arrival(rows: DataFrame, key=PRODUCT_KEY, order=ARRIVAL_ORDER) -> DataFrame:
-    """One row per key: the earliest in ``order``.  Identical copies count once."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    return (rows.withColumn("_arrival_rank", F.row_number().over(w))
-            .where(F.col("_arrival_rank") == 1)
-            .drop("_arrival_rank"))
+    """One row per key: the earliest in ``order``.  Identical copies count once.
+
+    The kept row is the minimum of (order..., values...) per key.  As an
+    aggregate it combines map-side, so a key delivered in a great many copies
+    is reduced inside every task before the shuffle instead of being gathered
+    whole on one task, as a ranking window would.  Ties on ``order`` resolve
+    to the smallest values, so the result does not depend on partitioning.
+    """
+    fields = [*order, *[c for c in rows.columns if c not in key and c not in order]]
+    first = F.col("_first")
+    return (rows.groupBy(*key).agg(F.min(F.struct(*fields)).alias("_first"))
+            .select(*key, *[first.getField(c).alias(c) for c in fields])
+            .select(*rows.columns))
 
 
 def with_discount(rows: DataFrame) -> DataFrame:
