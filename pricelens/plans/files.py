@@ -116,19 +116,21 @@ def late_lines_by_day(lines: DataFrame, files: DataFrame) -> DataFrame:
 def duplicate_key_audit(lines: DataFrame) -> DataFrame:
     """Keys seen on more than one raw line, and whether the copies disagree.
 
-    A key has only a few lines, so per-key sets stay tiny; identical copies of
-    one line (same file and line number) count once.
+    Identical copies of one line (same file and line number) count once.  The
+    distinct counts are planned as a two-level aggregate (per key and value,
+    then per key), so a key repeated in a great many copies is never held as
+    one set in memory.
     """
     keyed = lines.select(
         "product_id", try_day("snapshot_date").alias("snapshot_date"), "source_sort",
         "source_file", "line_no", "price", "inventory")
     line = F.struct("source_file", "line_no")
     per_key = keyed.groupBy("product_id", "snapshot_date", "source_sort").agg(
-        F.size(F.collect_set(line)).cast("long").alias("copies"),
-        F.size(F.collect_set("source_file")).cast("long").alias("files"),
+        F.count_distinct(line).cast("long").alias("copies"),
+        F.count_distinct("source_file").cast("long").alias("files"),
         F.min(line).alias("_kept"),
-        F.size(F.collect_set("price")).cast("long").alias("distinct_prices"),
-        F.size(F.collect_set("inventory")).cast("long").alias("distinct_inventories"),
+        F.count_distinct("price").cast("long").alias("distinct_prices"),
+        F.count_distinct("inventory").cast("long").alias("distinct_inventories"),
     ).where(F.col("copies") > 1)
     return (per_key.select(
         "product_id", "snapshot_date", "source_sort", "copies", "files",

@@ -30,6 +30,7 @@ SHARED_SQL = {
     "stream_load_summary": "load_summary",
     "stream_catalog_summary": "catalog_summary",
     "stream_product_rollup": "product_stock_bands",
+    "stream_daily_trend": "daily_trend",
     "stream_quarantine": "quarantine_bad_rows",
     "stream_request_windows": "request_windows",
 }

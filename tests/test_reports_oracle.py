@@ -15,7 +15,7 @@ from pricelens.plans import oracle
 from compare import assert_same, duck
 
 SLOW = {"incremental_snapshot_load", "stream_snapshot_ingest", "stream_load_summary",
-        "stream_catalog_summary", "stream_product_rollup", "stream_quarantine",
+        "stream_catalog_summary", "stream_product_rollup", "stream_daily_trend", "stream_quarantine",
         "stream_request_windows", "copy_and_verify", "copy_reconciliation",
         "database_extract"}
 CHECKED = oracle.checked_jobs()

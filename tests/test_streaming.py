@@ -20,7 +20,9 @@ from pricelens.sources import tables
 from pricelens.streaming import ingest as stream_ingest
 from pricelens.streaming import monitors
 
-from compare import rows_of_spark
+from pricelens.plans.oracle import reference_sql
+
+from compare import assert_same, duck, rows_of_spark
 
 
 def _sorted(df):
@@ -85,3 +87,20 @@ def test_quarantine_stream_appends_exactly_once(spark, split_lines):
     _feed(parts, landing, [2, 3, 4, 5])
     got = monitors.run_quarantine_stream(spark, landing, target, files_per_trigger=1)
     assert _sorted(got) == _sorted(quarantine_bad_rows(lines))
+
+
+def test_request_window_stream_restarts_and_matches_reference(spark, sf0001):
+    """Requests cut into files that arrive out of time order, over two runs."""
+    requests = tables.brand_requests(spark, sf0001)
+    work = tempfile.mkdtemp(prefix="pricelens-requests-")
+    parts, landing = os.path.join(work, "parts"), os.path.join(work, "landing")
+    bucket = (F.abs(F.xxhash64("request_id")) % 4).cast("int")
+    for i in range(4):
+        (requests.where(bucket == 3 - i).coalesce(1)
+         .write.mode("overwrite").parquet(os.path.join(parts, f"stage{i}")))
+    target = os.path.join(work, "windows")
+    _feed(parts, landing, [0, 1])
+    monitors.run_request_window_stream(spark, landing, target, files_per_trigger=1)
+    _feed(parts, landing, [2, 3])
+    got = monitors.run_request_window_stream(spark, landing, target, files_per_trigger=1)
+    assert_same(got, duck(sf0001), reference_sql("request_windows"))
