@@ -158,10 +158,98 @@ def _committed(spark: SparkSession, root: str, view: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{view}").join(done, "batch_id", "left_semi")
 
 
+# what a compacted products table keeps per key: the row and its arrival order
+COMPACT_COLUMNS = [*CORE_PRODUCT_COLUMNS, "source_file", "line_no"]
+ROLLUP_COLUMNS = ["product_id", "batch_id", "seq", "first_inventory", "last_inventory",
+                  "max_inventory", "days_present", "avg_discount"]
+
+
+def _compacted_upto(spark: SparkSession, root: str) -> int | None:
+    """The highest batch id folded into a finished compaction, if any."""
+    if not path_exists(spark, f"{root}/compactions"):
+        return None
+    return spark.read.parquet(f"{root}/compactions").agg(F.max("folded_through")).first()[0]
+
+
+def _folded_rows(spark: SparkSession, root: str, view: str, compacted: str,
+                 columns: list[str], through: int | None) -> DataFrame:
+    """Rows of ``view`` still to fold: the latest compaction plus later batches.
+
+    ``batch_id`` is the partition column of every view, so the batches a
+    compaction already holds (and, with ``through``, batches after it) are
+    pruned from the scan, not read and dropped.
+    """
+    upto = _compacted_upto(spark, root)
+    rows = _committed(spark, root, view)
+    if through is not None:
+        rows = rows.where(F.col("batch_id") <= through)
+    if upto is None:
+        return rows.select(*columns)
+    schema = rows.select(*columns).schema
+    folded = spark.read.schema(schema).parquet(f"{root}/{compacted}/upto={upto}")
+    return folded.unionByName(rows.where(F.col("batch_id") > upto).select(*columns))
+
+
+def _changelog_rows(spark: SparkSession, root: str, through: int | None = None) -> DataFrame:
+    return _folded_rows(spark, root, "changelog", "compacted", COMPACT_COLUMNS, through)
+
+
+def _rollup_rows(spark: SparkSession, root: str, through: int | None = None) -> DataFrame:
+    return _folded_rows(spark, root, "rollup", "compacted_rollup", ROLLUP_COLUMNS, through)
+
+
+def _latest_rollup(rows: DataFrame) -> DataFrame:
+    """Per product, the rollup row of the newest (batch_id, seq).
+
+    A max over a struct is a map-side combinable aggregate, so a product with
+    rows in many batches is reduced in every task before the shuffle.
+    """
+    fields = ["batch_id", "seq", *[c for c in ROLLUP_COLUMNS if c not in ("product_id", "batch_id", "seq")]]
+    newest = F.col("_newest")
+    return (rows.groupBy("product_id").agg(F.max(F.struct(*fields)).alias("_newest"))
+            .select("product_id", *[newest.getField(c).alias(c) for c in fields]))
+
+
+def compact_products(spark: SparkSession, root: str) -> int | None:
+    """Fold the committed changelog into one table partitioned by snapshot day.
+
+    Without compaction every read of the products table folds every
+    micro-batch ever written, so reads slow down as the stream runs.  Keeping
+    the earliest line per key is associative: folding the previous compaction
+    together with the batches after it gives the same table as folding all
+    batches, so each compaction reads only what is new since the last one.
+    The product rollups are compacted the same way (newest row per product).
+
+    The tables are written under ``compacted/upto=<n>`` and
+    ``compacted_rollup/upto=<n>`` and only then recorded in ``compactions``,
+    so readers never see a half-written table and a failed run leaves the
+    previous compaction in force; rerunning it is safe.  It may run while the
+    stream runs: it folds the batches committed when it starts.  Folded batch
+    folders are no longer read and can be removed by the table's retention
+    policy.  Returns the highest batch id folded in, or None when no batch is
+    committed yet.
+    """
+    if not path_exists(spark, f"{root}/committed"):
+        return None
+    upto = spark.read.parquet(f"{root}/committed").agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _compacted_upto(spark, root):
+        return upto
+    # range partitioning splits a large day over many tasks while each task
+    # holds few days, so files stay large and few
+    (keep_first_arrival(_changelog_rows(spark, root, upto))
+     .repartitionByRange("snapshot_date", "product_id")
+     .write.mode("overwrite").partitionBy("snapshot_date")
+     .parquet(f"{root}/compacted/upto={upto}"))
+    (_latest_rollup(_rollup_rows(spark, root, upto))
+     .write.mode("overwrite").parquet(f"{root}/compacted_rollup/upto={upto}"))
+    (spark.range(1).select(F.lit(upto).alias("folded_through"))
+     .write.mode("overwrite").parquet(f"{root}/compactions/upto={upto}"))
+    return upto
+
+
 def products_view(spark: SparkSession, root: str) -> DataFrame:
     """The current products table: per key, the earliest line ever inserted."""
-    rows = _committed(spark, root, "changelog")
-    return keep_first_arrival(rows).select(*CORE_PRODUCT_COLUMNS)
+    return keep_first_arrival(_changelog_rows(spark, root)).select(*CORE_PRODUCT_COLUMNS)
 
 
 def load_summary_view(spark: SparkSession, root: str) -> DataFrame:
@@ -219,9 +307,7 @@ def daily_trend_view(spark: SparkSession, root: str) -> DataFrame:
 
 def product_rollup_view(spark: SparkSession, root: str) -> DataFrame:
     """The latest stock path and band of every product."""
-    w = Window.partitionBy("product_id").orderBy(F.col("batch_id").desc(), F.col("seq").desc())
-    latest = (_committed(spark, root, "rollup")
-              .withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1))
+    latest = _latest_rollup(_rollup_rows(spark, root))
     first, last = F.col("first_inventory"), F.col("last_inventory")
     depletion = F.when(first.isNotNull() & last.isNotNull(), F.greatest(first - last, F.lit(0)))
     return latest.select(

@@ -78,6 +78,39 @@ def test_stream_ingest_restarts_and_matches_batch(spark, split_lines):
     assert batches >= 5
 
 
+def test_compaction_keeps_the_tables_equal(spark, split_lines):
+    lines, parts = split_lines
+    work = tempfile.mkdtemp(prefix="pricelens-compact-")
+    landing, root = os.path.join(work, "landing"), os.path.join(work, "state")
+    rollup_cols = ["product_id", "first_inventory", "last_inventory", "max_inventory",
+                   "days_present", "avg_discount", "sold_anything", "restock_flag",
+                   "discount_bucket"]
+
+    def tables_now():
+        return (_sorted(stream_ingest.products_view(spark, root)),
+                _sorted(stream_ingest.product_rollup_view(spark, root)))
+
+    assert stream_ingest.compact_products(spark, root) is None
+    _feed(parts, landing, [0, 1, 2])
+    stream_ingest.run_snapshot_stream(spark, landing, root, files_per_trigger=1)
+    before = tables_now()
+    first = stream_ingest.compact_products(spark, root)
+    assert first is not None
+    assert tables_now() == before
+    # a second run with nothing new keeps the same compaction
+    assert stream_ingest.compact_products(spark, root) == first
+
+    _feed(parts, landing, [3, 4, 5])
+    stream_ingest.run_snapshot_stream(spark, landing, root, files_per_trigger=1)
+    batch_products = clean_snapshots(lines)
+    expected = (_sorted(batch_products.select(*CORE_PRODUCT_COLUMNS)),
+                _sorted(product_rollup(batch_products).select(*rollup_cols)))
+    # compaction plus later batches, then a compaction folding everything
+    assert tables_now() == expected
+    assert stream_ingest.compact_products(spark, root) > first
+    assert tables_now() == expected
+
+
 def test_quarantine_stream_appends_exactly_once(spark, split_lines):
     lines, parts = split_lines
     work = tempfile.mkdtemp(prefix="pricelens-quarantine-")
