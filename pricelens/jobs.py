@@ -365,6 +365,13 @@ def stream_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return stream_ingest.products_view(spark, root)
 
 
+def products_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed products table read back from a compaction of its changelog."""
+    root = _snapshot_stream_root(spark, folder, "products_compaction")
+    stream_ingest.compact_products(spark, root)
+    return stream_ingest.products_view(spark, root)
+
+
 def stream_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     root = _snapshot_stream_root(spark, folder, "stream_load_summary")
     return stream_ingest.load_summary_view(spark, root)
