@@ -117,11 +117,11 @@ def discount_repricing_correlation(products: DataFrame, min_products: int = 5) -
 def brand_sort_presence(products: DataFrame, sort_modes: DataFrame) -> DataFrame:
     """Products of each brand per listing order and whether it is ever organic.
 
-    ``sort_modes`` is the fixed reference list of orders (a few rows), so it is
-    broadcast.  Rows are reduced to (brand, order, product) before the brand
+    ``sort_modes`` is the reference list of orders (a few rows); it is
+    broadcast once its size is measured.  Rows are reduced to (brand, order, product) before the brand
     level, keeping the hot brand off a single task.
     """
-    modes = F.broadcast(sort_modes.select("source_sort", "is_organic"))
+    modes = broadcast_if_small(sort_modes.select("source_sort", "is_organic"))
     per = (products.where(F.col("brand").isNotNull())
            .join(modes, "source_sort", "left")
            .groupBy("brand", "source_sort", "product_id").agg(
