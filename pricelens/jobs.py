@@ -314,6 +314,15 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.dashboard_refresh(spark, _stored_products(spark, folder, run), f"{run}/datasets")
 
 
+def brand_profile_lookup(spark: SparkSession, folder: str,
+                         brand: str = dashboard.DEFAULT_BRAND) -> DataFrame:
+    """Refresh the dashboard datasets, then answer one brand's profile from them."""
+    run = work_dir(spark, "brand_profile_lookup")
+    datasets = f"{run}/datasets"
+    pipelines.dashboard_refresh(spark, _stored_products(spark, folder, run), datasets)
+    return pipelines.stored_brand_summary(spark, datasets, brand)
+
+
 def products_layout_publish(spark: SparkSession, folder: str) -> DataFrame:
     run = work_dir(spark, "products_layout")
     return pipelines.publish_products_layout(spark, products(spark, folder), f"{run}/products")

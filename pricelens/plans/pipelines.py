@@ -16,12 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.plans.batch_reports import BATCH_REPORTS
-from pricelens.plans.dashboard import DASHBOARD_DATASETS
+from pricelens.plans.dashboard import (
+    DASHBOARD_DATASETS, PROFILE_COLUMNS, PROFILE_COUNTS, brand_profiles,
+)
 from pricelens.plans.load import read_products
 from pricelens.sources.store import (
     current_version, overwrite, overwrite_partitioned, publish_version,
 )
 
+# the stored lookup table of brand profiles beside the dashboard datasets
+BRAND_PROFILES = "brand_profiles"
+
 
 def store_products(spark: SparkSession, products: DataFrame, path: str) -> DataFrame:
     """Write the products table partitioned by day and return it read back."""
@@ -73,10 +78,29 @@ def dashboard_refresh(spark: SparkSession, products: DataFrame, root: str) -> Da
     Returns (dataset, rows) read from the published version.
     """
     results = {name: fn(products) for name, fn in DASHBOARD_DATASETS.items()}
-    path = _write_all(spark, results, root)
+    # the brand profile's distinct counts over all days cannot be summed from
+    # the per-day trend, so the profiles are stored with the datasets as the
+    # table brand pages look up (one row per brand, sorted so Parquet
+    # statistics skip all but the row group holding the brand)
+    path = _write_all(spark, {**results, BRAND_PROFILES: brand_profiles(products).orderBy("brand")}, root)
     return _row_counts(spark, path, list(results), "dataset")
 
 
+def stored_brand_summary(spark: SparkSession, root: str, brand: str) -> DataFrame:
+    """The brand profile of ``brand`` from the current dashboard datasets.
+
+    Equal to ``brand_summary`` over the products the datasets were built from:
+    a brand with no rows gives null measures and zero counts.  The brand
+    filter is pushed into the Parquet scan of one brand-level table.
+    """
+    stored = spark.read.parquet(f"{current_version(spark, root)}/{BRAND_PROFILES}")
+    hit = stored.where(F.col("brand") == F.lit(brand))
+    # one row whether or not the brand was found: the aggregate over the
+    # (at most one) matching row
+    return hit.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) if c in PROFILE_COUNTS
+                     else F.max(c).alias(c) for c in PROFILE_COLUMNS])
+
+
 def publish_products_layout(spark: SparkSession, products: DataFrame, root: str) -> DataFrame:
     """Store products for lookups by day, brand, order and rating, as one new version.
 
