@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import near_duplicates, quality_rules, source_mix
+from pricelens.llm import near_duplicates, quality_rules, source_mix, toxicity
 from pricelens.sources.tables import table_path
 
 
@@ -30,3 +30,9 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.apply_quality_rules(_table(spark, folder, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "distance")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected severity of toxic wording in each document."""
+    docs = _table(spark, folder, "documents")
+    return toxicity.score_toxicity(docs, toxicity.learn_severity(docs, _table(spark, folder, "labels")))

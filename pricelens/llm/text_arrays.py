@@ -18,6 +18,8 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Every ASCII character but letters and digits; words in the linguistic sense stand between these.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -58,11 +60,11 @@ class WordBatch:
     of the first word of each text.
     """
 
-    def __init__(self, texts: list[bytes]) -> None:
+    def __init__(self, texts: list[bytes], separators: np.ndarray = _SPACE) -> None:
         self.data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         self.offsets = np.concatenate(([0], np.cumsum(lengths + 1))) + 1
-        space = _SPACE[self.data]
+        space = separators[self.data]
         edges = np.flatnonzero(space[1:] != space[:-1]) + 1
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.first = np.searchsorted(self.starts, self.offsets)
@@ -84,7 +86,7 @@ class WordBatch:
 
 
 def chunks(texts: Iterable[str | None], lower_ascii: bool = False, lower: bool = False,
-           most_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, WordBatch]]:
+           separators: np.ndarray = _SPACE, most_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, WordBatch]]:
     """(position of its first text, WordBatch) for runs of texts of about ``most_bytes``.
 
     A longer text makes a batch of its own.  Null counts as empty.
@@ -96,12 +98,12 @@ def chunks(texts: Iterable[str | None], lower_ascii: bool = False, lower: bool =
         data = (text.lower() if lower else text).encode("utf-8", "replace")
         data = data.lower() if lower_ascii else data
         if held and size + len(data) > most_bytes:
-            yield at, WordBatch(held)
+            yield at, WordBatch(held, separators)
             at, held, size = at + len(held), [], 0
         held.append(data)
         size += len(data)
     if held:
-        yield at, WordBatch(held)
+        yield at, WordBatch(held, separators)
 
 
 def shingle_sets(texts: Iterable[str | None], width: int = 5) -> Iterator[np.ndarray]:

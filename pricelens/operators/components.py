@@ -1,13 +1,12 @@
-"""Connected components of a bipartite graph by min-label propagation.
-
-Brands are linked when they share a product.  Instead of materialising every
-pair of brands of a product (quadratic in a product's brands), labels travel
-through the products: each round, a product takes the smallest label among its
-brands and each brand the smallest label among its products.  After at most
-(diameter) rounds no label changes; every brand then carries the smallest
-brand text of its component.  Each round is two shuffled aggregations over the
-(product, brand) edge list, and lineage is cut with ``checkpoint()`` so long
-chains do not grow the plan.
+"""Connected components of graphs of any size and shape.
+
+Edges are rewritten until every component is a star around its smallest node:
+in turn, each node's larger neighbours and then its smaller ones are linked to
+its smallest neighbour.  Distances shrink by a factor each time, so the number
+of rounds grows with the logarithm of the longest chain, and the number of
+edges never grows.  Every step is a join or an aggregation that combines before
+it shuffles, so a node with very many neighbours is not gathered in one task.
+``checkpoint()`` cuts the lineage after each round.
 """
 
 from __future__ import annotations
@@ -15,33 +14,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.joins import broadcast_if_small
+from pricelens.session import checkpoint_dir
+
+
+def _smallest_neighbour(links: DataFrame) -> DataFrame:
+    return links.groupBy("u").agg(F.min("v").alias("m"))
+
+
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, label): each node that ``edges`` links to another, and the smallest node of its component.
+
+    Edges have no direction; repeated edges, loops and nulls do no harm.
+    """
+    checkpoint_dir(edges.sparkSession)
+    links = (edges.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint())
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        nearest = _smallest_neighbour(both).select("u", F.least("u", "m").alias("m"))
+        large = (both.where("v > u").join(nearest, "u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        nearest = _smallest_neighbour(large)
+        small = large.join(nearest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = small.unionByName(nearest.withColumnRenamed("m", "v")).distinct().checkpoint()
+        state = links.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    return links.select(F.col("u").alias("node"), F.col("v").alias("label")).unionByName(
+        links.select(F.col("v").alias("node"), F.col("v").alias("label")).distinct())
 
 
-def min_label_components(edges: DataFrame, node: str, via: str,
-                         max_rounds: int = 100) -> DataFrame:
-    """(node, label) where label is the smallest node of its component.
+def shared_value_components(pairs: DataFrame, node: str, via: str) -> DataFrame:
+    """(node, label) where nodes that share a ``via`` value are linked.
 
-    ``edges`` holds distinct (via, node) pairs; nodes sharing a ``via`` value
-    are linked.  Every node of ``edges`` appears in the output.
+    Each value links its nodes to the smallest of them, so a value shared by
+    very many nodes gives as many edges, not all their pairs.
     """
-    edges = edges.select(via, node).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        # labels hold one row per node; broadcast them when measured small so
-        # the edges of a hub node (a hot brand) are not gathered on one task
-        node_labels = broadcast_if_small(labels)
-        via_label = (edges.join(node_labels, node)
-                     .groupBy(via).agg(F.min("label").alias("via_label")))
-        proposed = (edges.join(via_label, via)
-                    .groupBy(node).agg(F.min("via_label").alias("proposed")))
-        updated = (labels.join(proposed, node, "left")
-                   .select(node, F.least(F.col("label"),
-                                         F.coalesce("proposed", "label")).alias("label"))
-                   .checkpoint())
-        changed = (updated.alias("u").join(labels.alias("l"), node)
-                   .where(F.col("u.label") != F.col("l.label")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    smallest = pairs.groupBy(via).agg(F.min(node).alias("_smallest"))
+    linked = connected_components(pairs.join(smallest, via), node, "_smallest")
+    return (pairs.select(node).where(F.col(node).isNotNull()).distinct()
+            .join(linked.withColumnRenamed("node", node), node, "left")
+            .withColumn("label", F.coalesce("label", node)))
