@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import near_duplicates, quality_rules, source_mix, toxicity
+from pricelens.llm import labelled, language_id, near_duplicates, quality_classifier, quality_rules, source_mix, toxicity
 from pricelens.sources.tables import table_path
 
 
@@ -36,3 +36,21 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The expected severity of toxic wording in each document."""
     docs = _table(spark, folder, "documents")
     return toxicity.score_toxicity(docs, toxicity.learn_severity(docs, _table(spark, folder, "labels")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of those with a known one."""
+    docs = _table(spark, folder, "documents")
+    held_out = labelled.held_out(4, 2)
+    model = language_id.learn_languages(docs.where(~held_out))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one, learned from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = labelled.held_out(3, 1)
+    model = quality_classifier.learn_quality(docs, _table(spark, folder, "labels").where(~held_out))
+    return quality_classifier.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

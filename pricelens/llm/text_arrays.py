@@ -9,6 +9,7 @@ Python object.  Words are runs of characters other than space and the controls
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Every ASCII character but letters and digits; words in the linguistic sense stand between these.
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+_KINDS = np.array([ord("a" if b > 127 or chr(b).islower() else "A" if chr(b).isupper() else "0" if chr(b).isdigit()
+                       else chr(b)) for b in range(256)], np.uint8)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -62,16 +65,32 @@ class WordBatch:
 
     def __init__(self, texts: list[bytes], separators: np.ndarray = _SPACE) -> None:
         self.data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
+        self.separators = separators
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         self.offsets = np.concatenate(([0], np.cumsum(lengths + 1))) + 1
-        space = separators[self.data]
-        edges = np.flatnonzero(space[1:] != space[:-1]) + 1
-        self.starts, self.ends = edges[0::2], edges[1::2]
+        self._find_words()
         self.first = np.searchsorted(self.starts, self.offsets)
         self.counts = np.diff(self.first)
         self.doc = np.repeat(np.arange(len(texts)), self.counts)
+
+    def _find_words(self) -> None:
+        space = self.separators[self.data]
+        edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+        self.starts, self.ends = edges[0::2], edges[1::2]
         self._sums: np.ndarray | None = None
 
+    def shapes(self) -> WordBatch:
+        """The same words spelled by kind of character, with runs of one kind as one letter.
+
+        Lower-case and non-ASCII letters read a, capitals A and digits 0; other
+        characters stand for themselves.
+        """
+        kinds = _KINDS[self.data]
+        same = copy.copy(self)
+        same.data = kinds[np.append(True, (kinds[1:] != kinds[:-1]) | self.separators[kinds[1:]])]
+        same._find_words()
+        return same
+
     def span_hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of byte spans; equal bytes have equal hashes wherever they stand."""
         up, down = _POWERS.upto(len(self.data) + 1)

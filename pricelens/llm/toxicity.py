@@ -142,7 +142,7 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     ``toxic`` says whether it is above 0.  Null and empty texts are harmless.
     """
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in filter(len, batches):
             above = model.exceeds(batch["text"])
             grade = (above >= 0.5).sum(1)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "severity": above.sum(1), "grade": grade, "toxic": grade > 0})
