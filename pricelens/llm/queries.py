@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import labelled, language_id, near_duplicates, quality_classifier, quality_rules, source_mix, toxicity
+from pricelens.llm import (
+    fingerprints, labelled, language_id, near_duplicates, quality_classifier, quality_rules, secret_scan, source_mix, toxicity,
+)
 from pricelens.sources.tables import table_path
 
 
@@ -54,3 +56,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.learn_quality(docs, _table(spark, folder, "labels").where(~held_out))
     return quality_classifier.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document beside those of an edited text and of the next document."""
+    return fingerprints.fingerprint_edits(_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those in known formats."""
+    found = secret_scan.scan_secrets(_table(spark, folder, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("found", lambda s: s["kind"] != "novel")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(written(base), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))

@@ -125,26 +125,33 @@ def chunks(texts: Iterable[str | None], lower_ascii: bool = False, lower: bool =
         yield at, WordBatch(held, separators)
 
 
-def shingle_sets(texts: Iterable[str | None], width: int = 5) -> Iterator[np.ndarray]:
-    """For each text the sorted distinct 64-bit hashes of its word shingles.
+def shingles(batch: WordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the word shingles of a batch's texts, one text after another, and how many each has.
 
-    Only A-Z is lower-cased.  A text with fewer than ``width`` words has one
-    shingle, its whole sequence of words; one without words has none.
+    A text with fewer than ``width`` words has one shingle, its whole sequence
+    of words; one without words has none.
     """
     step = np.uint64(0xD6E8FEB86659FD93)
+    words = batch.word_hashes()
+    rolled = np.zeros(len(words), np.uint64)
+    full = max(0, len(words) - width + 1)
+    for k in range(width):
+        rolled[:full] = rolled[:full] * step + words[k:k + full]
+    for doc in np.flatnonzero((batch.counts > 0) & (batch.counts < width)).tolist():
+        first, count = batch.first[doc], batch.counts[doc]
+        whole = np.full(1, count, np.uint64)
+        for k in range(first, first + count):
+            whole = whole * step + words[k]
+        rolled[first] = whole[0]
+    counts = np.where(batch.counts, np.maximum(1, batch.counts - width + 1), 0)
+    within = np.arange(len(words)) - np.repeat(batch.first[:-1], batch.counts)
+    return mix(rolled[within < np.repeat(counts, batch.counts)]).view(np.int64), counts
+
+
+def shingle_sets(texts: Iterable[str | None], width: int = 5) -> Iterator[np.ndarray]:
+    """For each text the sorted distinct hashes of its word shingles; only A-Z is lower-cased."""
     for _, batch in chunks(texts, lower_ascii=True):
-        words = batch.word_hashes()
-        rolled = np.zeros(max(0, len(words) - width + 1), np.uint64)
-        for k in range(width):
-            rolled = rolled * step + words[k:k + len(rolled)]
-        rolled = mix(rolled).view(np.int64)
-        for begin, count in zip(batch.first[:-1].tolist(), batch.counts.tolist()):
-            if count >= width:
-                yield np.unique(rolled[begin:begin + count - width + 1])
-            elif count:
-                whole = np.full(1, count, np.uint64)
-                for k in range(begin, begin + count):
-                    whole = whole * step + words[k]
-                yield mix(whole).view(np.int64)
-            else:
-                yield np.zeros(0, np.int64)
+        values, counts = shingles(batch, width)
+        upto = np.cumsum(counts).tolist()
+        for begin, end in zip([0, *upto], upto):
+            yield np.unique(values[begin:end])
