@@ -146,3 +146,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, width: int = 5) -
             .join(groups, "doc", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
+
+
+def distinct_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and more) that ``near_duplicates`` keeps, as they are.
+
+    One of several rows with the same doc_id stays.  Rows without a doc_id stay.
+    """
+    judged = near_duplicates(docs, similarity, width).select("doc_id", "kept").checkpoint()
+    copies = judged.where("NOT kept").select("doc_id").distinct()
+    repeated = judged.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
+        left.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import (
-    fingerprints, labelled, language_id, near_duplicates, quality_classifier, quality_rules, secret_scan, source_mix, toxicity,
+    fingerprints, html_extraction, labelled, language_id, near_duplicates, piece_encoding, quality_classifier, quality_rules,
+    secret_scan, source_mix, toxicity,
 )
 from pricelens.sources.tables import table_path
 
@@ -71,3 +72,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(written(base), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    found = html_extraction.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"), html_extraction.learn_blocks())
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as SentencePiece numbers, and the text that these give back."""
+    model = piece_encoding.read_model()
+    encoded = piece_encoding.encode_documents(_table(spark, folder, "documents"), model)
+    return piece_encoding.decode_documents(encoded, model).select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "text")

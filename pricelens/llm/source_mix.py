@@ -91,6 +91,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     ``options`` are those of ``mix_sources``.  Rows that share a doc_id are taken
     as often as the first of them.
     """
-    taken = mix_sources(docs, **options).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return (docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*[docs[c] for c in docs.columns]))
+    taken = mix_sources(docs, **options).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row"))
+    return (rows.join(taken, F.col("id").eqNullSafe(F.col("doc_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricelens.llm.labelled import labelled_texts
 from pricelens.llm.text_arrays import NOT_ALPHANUMERIC, chunks
@@ -149,3 +150,12 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(
         score, "doc_id long, severity double, grade int, toxic boolean")
+
+
+def harmless_documents(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """The rows of ``docs`` (with a column text) that aren't toxic, as they are; null and empty texts stay."""
+    @F.pandas_udf("boolean")
+    def harmless(texts: pd.Series) -> pd.Series:
+        return pd.Series((model.exceeds(texts) < 0.5).all(1), dtype=bool)
+
+    return docs.where(harmless(F.col("text").cast("string")))
