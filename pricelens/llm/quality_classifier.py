@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricelens.llm.labelled import labelled_texts
 from pricelens.llm.text_arrays import WordBatch, chunks
@@ -145,15 +146,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000) ->
         "cast(doc_id as long) doc_id", "cast(label as double) label", "text")
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = sum((context_vectors(batch["text"]) for batch in batches), np.zeros((2 << BITS, SIZE)))
-        found = np.flatnonzero(np.abs(total).sum(1))
-        yield pd.DataFrame({"symbol": found, "vector": list(total[found])})
+        for batch in batches:
+            total = context_vectors(batch["text"])
+            found = np.flatnonzero(np.abs(total).sum(1))
+            yield pd.DataFrame(total[found], columns=parts).assign(symbol=found)
 
+    parts = [f"v{i}" for i in range(SIZE)]
+    sums = (texts.select("text").mapInPandas(gather, ", ".join(f"{p} double" for p in parts) + ", symbol int")
+            .groupBy("symbol").agg(*[F.sum(p) for p in parts]).toPandas().to_numpy())
     vectors = np.zeros((2 << BITS, SIZE))
-    sums = (texts.select("text").coalesce(8).mapInPandas(gather, "symbol int, vector array<double>")
-            .groupBy("symbol").agg({f"vector": "collect_list"}).toDF("symbol", "vectors").toPandas())
-    for symbol, found in zip(sums["symbol"], sums["vectors"]):
-        vectors[symbol] = np.sum(np.stack(found), 0)
+    vectors[sums[:, 0].astype(int)] = sums[:, 1:]
     vectors = unit_vectors(vectors)
 
     def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -28,6 +28,8 @@ from pricelens.llm.text_arrays import NOT_ALPHANUMERIC, chunks
 BITS = 20
 PREFIXES = (4, 5, 6)
 GRADES = 4
+#: Documents with one or two toxic words reach this chance, and harmless ones stay below it.
+LEAST_CHANCE = 0.3
 
 
 def _features(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -136,26 +138,28 @@ def learn_severity(docs: DataFrame, labels: DataFrame, per_label: int = 3000) ->
     return fit_severity(rows.toPandas().sort_values("doc_id", ignore_index=True))
 
 
-def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: SeverityModel, least: float = LEAST_CHANCE) -> DataFrame:
     """Each row of ``docs`` (doc_id, text) with severity (expected grade, 0 to 3), grade and toxic.
 
-    ``grade`` is the number of thresholds more likely passed than not, and
-    ``toxic`` says whether it is above 0.  Null and empty texts are harmless.
+    ``grade`` is the number of thresholds more likely passed than not.  ``toxic``
+    says whether the first is passed with a chance of ``least`` or more.  Null
+    and empty texts are harmless.
     """
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in filter(len, batches):
             above = model.exceeds(batch["text"])
             grade = (above >= 0.5).sum(1)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "severity": above.sum(1), "grade": grade, "toxic": grade > 0})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "severity": above.sum(1), "grade": grade,
+                                "toxic": above[:, 0] >= least})
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(
         score, "doc_id long, severity double, grade int, toxic boolean")
 
 
-def harmless_documents(docs: DataFrame, model: SeverityModel) -> DataFrame:
+def harmless_documents(docs: DataFrame, model: SeverityModel, least: float = LEAST_CHANCE) -> DataFrame:
     """The rows of ``docs`` (with a column text) that aren't toxic, as they are; null and empty texts stay."""
     @F.pandas_udf("boolean")
     def harmless(texts: pd.Series) -> pd.Series:
-        return pd.Series((model.exceeds(texts) < 0.5).all(1), dtype=bool)
+        return pd.Series(model.exceeds(texts)[:, 0] < least, dtype=bool)
 
     return docs.where(harmless(F.col("text").cast("string")))
