@@ -17,8 +17,7 @@ from pricelens.functions.measures import (
     scaled,
 )
 from pricelens.functions.text import brand_norm
-from pricelens.operators.components import min_label_components
-from pricelens.operators.joins import broadcast_if_small
+from pricelens.operators.components import shared_value_components
 from pricelens.operators.rollup import history_position, product_rollup
 from pricelens.schema import SORT_MODES
 
@@ -117,11 +116,10 @@ def discount_repricing_correlation(products: DataFrame, min_products: int = 5) -
 def brand_sort_presence(products: DataFrame, sort_modes: DataFrame) -> DataFrame:
     """Products of each brand per listing order and whether it is ever organic.
 
-    ``sort_modes`` is the reference list of orders (a few rows); it is
-    broadcast once its size is measured.  Rows are reduced to (brand, order, product) before the brand
+    ``sort_modes`` is the reference list of orders (a few rows).  Rows are reduced to (brand, order, product) before the brand
     level, keeping the hot brand off a single task.
     """
-    modes = broadcast_if_small(sort_modes.select("source_sort", "is_organic"))
+    modes = sort_modes.select("source_sort", "is_organic")
     per = (products.where(F.col("brand").isNotNull())
            .join(modes, "source_sort", "left")
            .groupBy("brand", "source_sort", "product_id").agg(
@@ -169,9 +167,7 @@ def brand_spelling_variants(products: DataFrame) -> DataFrame:
     norms = _brand_norms(products)
     pairs = (products.where(F.col("brand").isNotNull())
              .select("brand", "product_id").distinct())
-    # one row per brand text: broadcast when measured small, so the pairs of
-    # a hot brand are not shuffled onto one task
-    with_norm = pairs.join(broadcast_if_small(norms.select("brand", "norm_brand")), "brand")
+    with_norm = pairs.join(norms.select("brand", "norm_brand"), "brand")
     per_norm_products = with_norm.groupBy("norm_brand").agg(
         F.count_distinct("product_id").alias("products"))
     per_norm = norms.groupBy("norm_brand").agg(
@@ -200,9 +196,7 @@ def request_brand_resolution(products: DataFrame, requests: DataFrame) -> DataFr
     resolved_texts = (texts.join(exact, texts["brand"] == exact["_known"], "left")
                       .join(best, F.col("_norm") == F.col("norm_brand"), "left")
                       .select("brand", "_known", "_by_norm"))
-    # one row per distinct request text; the most-asked brand would otherwise
-    # gather its requests on one task
-    joined = requests.join(broadcast_if_small(resolved_texts), "brand", "left")
+    joined = requests.join(resolved_texts, "brand", "left")
     match = (F.when(F.col("brand").isNull(), "null")
              .when(F.col("_known").isNotNull(), "exact")
              .when(F.col("_by_norm").isNotNull(), "normalized")
@@ -218,7 +212,7 @@ def brand_alias_components(products: DataFrame) -> DataFrame:
     """Brand texts linked through shared products, resolved to one canonical text."""
     edges = (products.where(F.col("brand").isNotNull())
              .select("product_id", "brand").distinct())
-    labels = min_label_components(edges, node="brand", via="product_id")
+    labels = shared_value_components(edges, node="brand", via="product_id")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     own = edges.groupBy("brand").agg(F.count(F.lit(1)).alias("products"))
     return (labels.join(sizes, "label").join(own, "brand")

@@ -16,7 +16,6 @@ from pricelens.functions.measures import (
     round_sum_ratio, scaled,
 )
 from pricelens.operators import sequences
-from pricelens.operators.joins import broadcast_if_small
 from pricelens.operators.quantiles import join_on_groups, median_table
 from pricelens.operators.rollup import history_position, product_rollup
 
@@ -157,10 +156,7 @@ def daily_listing_churn(products: DataFrame) -> DataFrame:
         F.lag("snapshot_date").over(calendar_w).alias("_order_prev"),
         F.lead("snapshot_date").over(calendar_w).alias("_order_next"),
     )
-    # the calendar has one row per (order, day): bounded by the tracked days,
-    # not by the data, so once measured it is broadcast instead of shuffling
-    # every listing onto a handful of (order, day) keys
-    marked = seen.join(broadcast_if_small(calendar), ["source_sort", "snapshot_date"])
+    marked = seen.join(calendar, ["source_sort", "snapshot_date"])
     listed = marked.groupBy("snapshot_date", "source_sort").agg(
         F.count(F.lit(1)).alias("listed"),
         F.count_if(F.col("_prev_seen").isNull()).alias("new_products"),
