@@ -198,7 +198,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
             if not model.languages:
                 text, start, end, scores = text[:0], start[:0], end[:0], scores[:0]
             path = best_path(scores, np.bincount(text, minlength=size), penalty) if len(text) else np.zeros(0, int)
-            share = np.bincount(text * len(languages) + path, end - start, size * len(languages)).reshape(size, -1)
+            share = np.bincount(text * len(languages) + path, end - start, size * len(languages)).reshape(size, -1).astype(float)
             share[:, -1] = 1e-9
             best = share.argmax(1)
             certain = np.where(best == len(languages) - 1, 0, share.max(1) / share[:, :-1].sum(1).clip(1))
