@@ -89,8 +89,8 @@ class LanguageModel:
 
     def word_scores(self, words: Words) -> np.ndarray:
         """Score of every word (row) in every language; impossible languages get a very low one."""
-        if not len(words.text):
-            return np.zeros((0, len(self.languages)), np.float32)
+        if not len(words.text) or not self.languages:
+            return np.zeros((len(words.text), len(self.languages)), np.float32)
         scores = np.add.reduceat(self.scores[words.grams], words.first_gram, axis=0)
         possible = (words.scripts[:, None] & self.scripts) != 0
         return np.where(possible | ~possible.any(1, keepdims=True), scores, scores.min() - 50).astype(np.float32)
@@ -167,6 +167,8 @@ def learn_languages(labelled: DataFrame, per_language: int = 2000) -> LanguageMo
     counted = sample.select("lang", "text").mapInPandas(count, "lang string, item int, n long")
     table = counted.groupBy("lang", "item").sum("n").toPandas()
     languages = sorted(table["lang"].unique())
+    if not languages:
+        return LanguageModel([], np.zeros((width, 0), np.float32), np.zeros(0, np.int64), letters)
     counts = np.zeros((width + 32, len(languages)))
     counts[table["item"].to_numpy(int), np.searchsorted(languages, table["lang"])] = table["sum(n)"]
     likely = np.log(counts[:width] + 0.5) - np.log(counts[:width].sum(0) + 0.5 * width)

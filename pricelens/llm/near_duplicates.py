@@ -138,7 +138,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, width: int = 5) -
     sketches = sketch_documents(docs, width).checkpoint()
     classes = (sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies")))
     nodes = (sketches.join(classes, ["set_id"]).where("doc_id = doc")
-             .select("doc", "copies", "n_shingles", "sketch").dropDuplicates(["doc"]))
+             .select("doc", "copies", "n_shingles", "sketch").dropDuplicates(["doc"]).checkpoint())
     links = confirm_pairs(candidate_pairs(nodes, similarity), docs, similarity, width)
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc")
     component = F.coalesce("label", "doc", "doc_id")
@@ -153,9 +153,7 @@ def distinct_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5
 
     One of several rows with the same doc_id stays.  Rows without a doc_id stay.
     """
-    judged = near_duplicates(docs, similarity, width).select("doc_id", "kept").checkpoint()
-    copies = judged.where("NOT kept").select("doc_id").distinct()
-    repeated = judged.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
-        left.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+    copies = near_duplicates(docs, similarity, width).where("NOT kept").select("doc_id").distinct()
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    rows = docs.select("doc_id", own.alias("own"), F.struct(*docs.columns).alias("row"))
+    return rows.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "own"]).select("row.*")
