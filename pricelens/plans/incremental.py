@@ -49,7 +49,7 @@ def last_committed(spark: SparkSession, root: str) -> int | None:
 def loaded_files(spark: SparkSession, root: str, upto: int | None) -> DataFrame | None:
     if upto is None:
         return None
-    return spark.read.parquet(f"{root}/loaded").where(F.col("batch") <= upto).select("file_name")
+    return spark.read.parquet(f"{root}/loaded").where(F.col("batch") <= upto).select("delivery_id", "file_name")
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +88,7 @@ def apply_batch(spark: SparkSession, root: str, batch: int, deliveries: DataFram
     manifest = dict(manifest)
     delivered = deliveries.select("delivery_id", "file_name")
     done = loaded_files(spark, root, previous)
-    fresh = delivered if done is None else delivered.join(done, "file_name", "left_anti")
+    fresh = delivered if done is None else delivered.join(done.select("file_name"), "file_name", "left_anti")
     # one file name per batch is at most one row per delivery of the day
     new_files = sorted({r["file_name"] for r in fresh.select("file_name").distinct().collect()})
     # every delivery of the batch is recorded; repeats of loaded files are skipped
@@ -138,21 +138,24 @@ def delivery_batches(files: DataFrame) -> list[list[int]]:
 def incremental_load(spark: SparkSession, root: str, files: DataFrame, lines: DataFrame,
                      batches: list[list[int]] | None = None,
                      stop_after: int | None = None) -> DataFrame:
-    """Apply the delivery batches not yet committed under ``root``.
+    """Apply the deliveries of ``files`` that no committed batch under ``root`` has.
 
+    The record of loaded deliveries decides, so one that arrives late on a day
+    already loaded is applied too, and a restart may split the deliveries anew.
     ``stop_after`` stops after that many batches (to resume later).  Returns the
     table as of the last committed batch.
     """
-    batches = batches if batches is not None else delivery_batches(files)
     previous = last_committed(spark, root)
+    done = loaded_files(spark, root, previous)
+    pending = files if done is None else files.join(done.select("delivery_id"), "delivery_id", "left_anti")
+    known = delivery_batches(pending)
+    if batches is not None:
+        left = {delivery for batch in known for delivery in batch}
+        known = [[delivery for delivery in batch if delivery in left] for batch in batches]
     manifest = read_manifest(spark, root, previous)
-    start = 0 if previous is None else previous + 1
-    applied = 0
-    for number in range(start, len(batches)):
-        if stop_after is not None and applied >= stop_after:
-            break
-        chosen = files.where(F.col("delivery_id").isin(batches[number]))
+    for batch in list(filter(None, known))[:stop_after]:
+        number = 0 if previous is None else previous + 1
+        chosen = files.where(F.col("delivery_id").isin(batch))
         manifest = apply_batch(spark, root, number, chosen, lines, previous, manifest)
         previous = number
-        applied += 1
     return current_table(spark, root)

@@ -48,20 +48,22 @@ def stored_products(spark: SparkSession, raw: DataFrame, root: str, fingerprint:
 
     ``fingerprint`` identifies the raw input (see ``tables.table_fingerprint``);
     a table stored for the same input and cleaning rules is read back instead
-    of cleaning the lines again.  Writing goes to a fresh folder that becomes
-    visible only when complete (its ``_SUCCESS`` marker), so concurrent or
-    failed runs never expose a partial table.
+    of cleaning the lines again.  Each run that finds none writes a folder of its
+    own, which counts once it is complete (its ``_SUCCESS`` marker).  Runs that
+    start together thus never touch each other's tables, and all are equal.
     """
     target = f"{root}/v{INGEST_VERSION}-{fingerprint}"
-    fs, jtarget = _fs(spark, target)
-    if not fs.exists(jtarget):
-        staging = f"{target}.staging-{uuid.uuid4().hex}"
-        overwrite_partitioned(clean_snapshots(raw), staging, partition_by="snapshot_date")
-        _, jstaging = _fs(spark, staging)
-        # the rename publishes the finished table; if another run published
-        # first, its table (same input, same rules) is used
-        fs.rename(jstaging, jtarget)
-    return read_products(spark, target)
+    complete = _complete_folders(spark, target)
+    if not complete:
+        complete = [f"{target}/{uuid.uuid4().hex}"]
+        overwrite_partitioned(clean_snapshots(raw), complete[0], partition_by="snapshot_date")
+    return read_products(spark, complete[0])
+
+
+def _complete_folders(spark: SparkSession, path: str) -> list[str]:
+    fs, jpath = _fs(spark, f"{path}/*/_SUCCESS")
+    found = fs.globStatus(jpath)
+    return sorted(str(status.getPath().getParent()) for status in found or [])
 
 
 def _fs(spark: SparkSession, path: str):

@@ -41,7 +41,7 @@ def request_window_members(requests: DataFrame, width: str = "1 hour") -> DataFr
     all requests is spread over many keys instead of one growing set.
     """
     asked = ((F.col("page") == "brand_deep_dive") & F.col("brand").isNotNull()
-             & (F.trim(F.col("brand")) != ""))
+             & F.col("brand").rlike(r"\S"))
     members = F.array(
         F.struct(F.lit("session").alias("kind"), F.col("session_key").alias("member")),
         F.struct(F.lit("brand").alias("kind"), F.when(asked, F.col("brand")).alias("member")))

@@ -38,3 +38,17 @@ def test_incremental_load_resumes_and_converges(spark, sf0001):
     other = tempfile.mkdtemp(prefix="pricelens-incr-")
     halves = [ids[len(ids) // 2:], ids[:len(ids) // 2]]
     assert _sorted(incremental.incremental_load(spark, other, files, lines, halves)) == expected
+
+
+def test_deliveries_that_arrive_late_on_a_loaded_day_are_applied(spark, sf0001):
+    files = tables.snapshot_files(spark, sf0001)
+    lines = tables.listing_snapshots(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="pricelens-incr-")
+    ids = [d for batch in incremental.delivery_batches(files) for d in batch]
+    late = ids[::3]
+    incremental.incremental_load(spark, root, files.where(~F.col("delivery_id").isin(late)), lines,
+                                 [[d for d in ids if d not in late]])
+    found = incremental.incremental_load(spark, root, files, lines, [ids[:5], ids[5:]])
+    whole = incremental.incremental_load(spark, tempfile.mkdtemp(prefix="pricelens-incr-"), files, lines, [ids])
+    assert _sorted(found) == _sorted(whole)
+    assert incremental.last_committed(spark, root) >= 1
