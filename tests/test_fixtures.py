@@ -196,3 +196,12 @@ def test_brand_parameter_is_a_value(spark):
 def test_flag_percent_counts_nulls_in_denominator(spark):
     df = spark.createDataFrame([(1,), (0,), (None,)], "f int")
     assert df.agg(measures.flag_percent(F.col("f"))).first()[0] == 33.3
+
+
+def test_products_per_discount_band(spark):
+    rows = [(1, 10.0), (1, 40.0), (2, 40.0), (2, 60.0), (3, 75.0), (3, 75.1), (4, None), (4, None)]
+    df = products(spark, [{"product_id": p, "discount_pct": d, "snapshot_date": day(i)} for i, (p, d) in enumerate(rows)])
+    assert [tuple(r) for r in batch.discount_distribution(df).collect()] == [
+        (None, 1, 25.0), ("<40%", 1, 12.5), ("40-60%", 2, 37.5), ("60-75%", 1, 12.5), ("75%+", 1, 12.5)]
+    assert [tuple(r) for r in dashboard.discount_band_products(df).collect()] == [
+        ("<40%", 1), ("40–60%", 2), ("60–75%", 1), ("75%+", 1), (None, 1)]
