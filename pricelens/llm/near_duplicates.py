@@ -10,12 +10,15 @@ shingle hashes.  The work goes in five steps:
 3. A list with up to ``LIST_SIZE`` documents yields its pairs.  In longer lists
    (a passage that many documents quote, or a large group of near copies) the
    documents are listed again under each run of four neighbouring sketch
-   values, which unrelated documents hardly ever share.  Every long list of
-   either kind pairs each document with the list's most typical one, so the
-   number of pairs stays in proportion to the documents.
+   values, which unrelated documents hardly ever share; short documents also
+   under shorter runs.  Every long list of either kind pairs each document with
+   the list's most typical one, which links most of a group at little cost.
 4. The sketch of the union estimates each pair's similarity; pairs that are
    far below the limit go.
 5. The whole texts of the remaining pairs confirm or reject the link exactly.
+6. Long lists of runs that overlap form a family.  Where a family's documents are
+   not all in one component by then, those of different components are compared
+   with each other exactly, in blocks.
 
 The linked documents' components are the groups of near copies.
 """
@@ -27,9 +30,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.block_comparison import compare_families
 from pricelens.llm.text_arrays import shingle_sets
 from pricelens.operators.components import connected_components
 from pricelens.session import checkpoint_dir
@@ -37,7 +41,9 @@ from pricelens.session import checkpoint_dir
 SKETCH_SIZE = 64
 LISTED_VALUES = 12
 LIST_SIZE = 16
-RUN = 4
+#: Lengths of runs, with the shingle counts from and below which documents have them.  The fewer values a pair at the
+#: limit has, the shorter are the runs that it surely shares.  The ranges overlap, as its sizes may differ by a third.
+RUNS = ((4, 64, 1 << 62), (2, 16, 86), (1, 0, 22))
 #: A pair at the limit is estimated lower than this once in 100,000 times.
 ESTIMATE_SLACK = 0.25
 
@@ -86,23 +92,35 @@ def _pairs_with_typical(entries: DataFrame, copies: DataFrame) -> DataFrame:
             .select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")))
 
 
-def candidate_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs (a, b) of ``nodes`` (doc, copies, n_shingles, sketch) that may reach ``similarity``."""
+def _runs() -> Column:
+    """Hashes of the runs of neighbouring sketch values."""
+    none = F.array().cast("array<bigint>")
+    return F.concat(*[F.when((F.col("n_shingles") >= least) & (F.col("n_shingles") < below), F.expr(
+        f"transform(sequence(1, size(sketch) - {n - 1}), i -> xxhash64({n}, slice(sketch, i, {n})))")).otherwise(none)
+        for n, least, below in RUNS])
+
+
+def candidate_pairs(nodes: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs (a, b) of ``nodes`` (doc, copies, n_shingles, sketch) that may reach ``similarity``.
+
+    The second result has pairs that hold the documents of each long list of runs together, similar or not.
+    """
     single = _listed(nodes.select("doc", F.explode(F.slice("sketch", 1, LISTED_VALUES)).alias("key"))).checkpoint()
     crowded = single.where(F.col("length") > LIST_SIZE).select("doc").distinct()
-    window = F.expr(f"transform(sequence(1, greatest(1, size(sketch) - {RUN - 1})), i -> xxhash64(slice(sketch, i, {RUN})))")
-    runs = _listed(nodes.join(crowded, "doc").select("doc", F.explode(window).alias("key"))).checkpoint()
+    runs = _listed(nodes.join(crowded, "doc").select("doc", F.explode(F.array_distinct(_runs())).alias("key"))).checkpoint()
     copies = nodes.select("doc", "copies")
+    together = _pairs_with_typical(runs, copies).distinct().checkpoint()
     pairs = (_pairs_within(single).unionByName(_pairs_within(runs))
              .unionByName(_pairs_with_typical(single, copies))
-             .unionByName(_pairs_with_typical(runs, copies)).distinct())
+             .unionByName(together).distinct())
     side = lambda name: nodes.select(F.col("doc").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                                      F.col("sketch").alias(f"s_{name}"))
     union = F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, SKETCH_SIZE)
     common = F.size(F.array_intersect(union, F.array_intersect("s_a", "s_b")))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
+    near = (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
             .where(common >= (similarity - ESTIMATE_SLACK) * F.size(union)).select("a", "b"))
+    return near, together
 
 
 def confirm_pairs(pairs: DataFrame, docs: DataFrame, similarity: float, width: int = 5) -> DataFrame:
@@ -124,6 +142,20 @@ def confirm_pairs(pairs: DataFrame, docs: DataFrame, similarity: float, width: i
             .mapInPandas(similar, "a long, b long"))
 
 
+def _joined_families(nodes: DataFrame, together: DataFrame, groups: DataFrame, docs: DataFrame, similarity: float,
+                     width: int) -> DataFrame:
+    """(doc, label) of ``groups`` after all documents that ``together`` links were compared, too."""
+    families = connected_components(together, "a", "b").toDF("doc", "family")
+    members = (families.join(nodes.select("doc", "copies", "n_shingles"), "doc").join(groups, "doc", "left")
+               .select("doc", "family", "copies", "n_shingles", F.coalesce("label", "doc").alias("component")))
+    apart = members.groupBy("family").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    members = members.join(apart.select("family"), "family").checkpoint()
+    found = compare_families(members, docs, similarity, width).where("component != label").select("component", "label").distinct()
+    joined = connected_components(found, "component", "label").toDF("component", "joined")
+    return (nodes.select("doc").join(groups, "doc", "left").withColumn("component", F.coalesce("label", "doc"))
+            .join(joined, "component", "left").select("doc", F.coalesce("joined", "component").alias("label")))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.75, width: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
 
@@ -139,8 +171,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, width: int = 5) -
     classes = (sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies")))
     nodes = (sketches.join(classes, ["set_id"]).where("doc_id = doc")
              .select("doc", "copies", "n_shingles", "sketch").dropDuplicates(["doc"]).checkpoint())
-    links = confirm_pairs(candidate_pairs(nodes, similarity), docs, similarity, width)
-    groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc")
+    pairs, together = candidate_pairs(nodes, similarity)
+    groups = connected_components(confirm_pairs(pairs, docs, similarity, width), "a", "b").withColumnRenamed("node", "doc")
+    groups = _joined_families(nodes, together, groups, docs, similarity, width)
     component = F.coalesce("label", "doc", "doc_id")
     return (sketches.select("doc_id", "n_shingles", "set_id").join(classes, "set_id", "left")
             .join(groups, "doc", "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -22,13 +23,13 @@ def shingle_set(text: str | None) -> set[tuple[str, ...]]:
 def brute_components(rows: list[tuple[int, str | None]]) -> dict[int, int]:
     sets = {doc: shingle_set(text) for doc, text in rows}
     label = {doc: doc for doc in sets}
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     changed = True
     while changed:
         changed = False
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and label[b] < label[a]:
-                    label[a], changed = label[b], True
+        for a, b in links:
+            if label[b] < label[a]:
+                label[a], changed = label[b], True
     return label
 
 
@@ -54,6 +55,20 @@ def test_near_copies_match_all_pairs(spark, copied):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_large_groups_match_all_pairs(spark, prose):
+    rows = []
+    for i in range(300):  # copies that are often nearer to each other than to the text they come from
+        rng, words = random.Random(i), prose(500, 304).split()
+        for place in rng.sample(range(304), rng.randint(5, 12)):
+            words[place] = f"changed{rng.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    letter = prose(900, 140)  # a form letter with an own part of any length
+    rows += [(1000 + i, f"{letter} {prose(2000 + i // 2, 1 + i % 45)}") for i in range(200)]
+    rows += [(2000 + i, " ".join(prose(950, 20).split()[i % 5:] + [f"end{i % 40}"] * (i % 4))) for i in range(60)]  # short ones
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in found} == brute_components(rows)
+
+
 def test_distinct_documents_keep_columns_and_one_row_of_each(spark):
     rows = [(1, "a b c d e f", 7), (2, "a b c d e f", 8), (3, None, 9), (3, None, 9), (None, "a b c d e f", 1)]
     left = near_duplicates.distinct_documents(spark.createDataFrame(rows, DOCS + ", set_id int"))
