@@ -6,6 +6,7 @@ other long strings near sensitive words, a zstandard compressor primed with
 common identifiers compresses the surrounding text without and with the string.
 A string that adds nearly as many bytes as random characters of its alphabet
 would is a secret; names and words are cheap, as the compressor knows their like.
+A secret goes on over the lines of a key that follow it directly.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 _SENSITIVE = re.compile(r"(?i)(?:key|secret|token|passw|passphrase|auth|credential|bearer|private|signature)")
 _STRING = re.compile(r"(?=[A-Za-z0-9+/_-]{0,60}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A whole line of a key after a line break, which may be written as an escape.
+_NEXT_LINE = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*([A-Za-z0-9+/_-]+={0,2})(?=[\x20\t]*(?:[\r\n\\\"']|\Z))")
+_KEY_ENDS = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*-----END")
+#: A string counts as near a sensitive word if it starts within so many characters.
 _NEAR = 48
 _AROUND = 200
 #: Common names in code and settings, which prime the compressor.
@@ -72,17 +77,41 @@ def known_secrets(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def _end_of_key(text: str, start: int, end: int, novelty: Novelty, least: float) -> int:
+    """Where the key whose first line is ``start`` to ``end`` ends.
+
+    Lines as long as the first belong to it, and a shorter last one after them
+    or before an end mark.  Any other line has to be novel itself.
+    """
+    length, lines = end - start, 1
+    while line := _NEXT_LINE.match(text, end):
+        size = line.end(1) - line.start(1)
+        full = size >= 16 and abs(size - length) <= 1
+        last = size < length and (lines > 1 or _KEY_ENDS.match(text, line.end()))
+        if not (full or last or size >= 16 and novelty(text, *line.span(1)) >= least):
+            break
+        end, lines = line.end(), lines + 1
+        if not full:
+            break
+    return end
+
+
 def novel_strings(text: str, known: list[tuple[int, int, str]], novelty: Novelty, least: float) -> list[tuple[int, int, str]]:
-    """Spans of long strings near sensitive words that add ``least`` bytes a character, outside ``known`` ones."""
+    """Spans of long strings near sensitive words that add ``least`` bytes a character, with the key lines that follow.
+
+    Of a string in a ``known`` format, only the lines that follow are listed.
+    """
     found = []
     upto = 0
     for word in _SENSITIVE.finditer(text):
-        for m in _STRING.finditer(text, max(upto, word.end()), word.end() + _NEAR + 512):
-            if m.start() > word.end() + _NEAR:
-                break
-            upto = m.end()
-            if not any(a < m.end() and m.start() < b for a, b, _ in known) and novelty(text, *m.span()) >= least:
-                found.append((*m.span(), "novel"))
+        at = max(upto, word.end())
+        while at <= word.end() + _NEAR and (m := _STRING.search(text, at)) and m.start() <= word.end() + _NEAR:
+            listed = any(a < m.end() and m.start() < b for a, b, _ in known)
+            upto = at = m.end()
+            if listed or novelty(text, *m.span()) >= least:
+                upto = at = _end_of_key(text, *m.span(), novelty, least)
+                if not listed or upto > m.end():
+                    found.append((m.end() if listed else m.start(), upto, "novel"))
     return found
 
 
