@@ -33,7 +33,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 _SENSITIVE = re.compile(r"(?i)(?:key|secret|token|passw|passphrase|auth|credential|bearer|private|signature)")
-_STRING = re.compile(r"(?=[A-Za-z0-9+/_-]{0,60}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
+_STRING = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Long words that the compressor doesn't know add up to so many more bytes a character than ``least``.  Random letters
+#: add more still, so this decides for strings without digits.
+_WORDS_ADD = 0.15
 #: A whole line of a key after a line break, which may be written as an escape.
 _NEXT_LINE = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*([A-Za-z0-9+/_-]+={0,2})(?=[\x20\t]*(?:[\r\n\\\"']|\Z))")
 _KEY_ENDS = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*-----END")
@@ -64,6 +67,10 @@ class Novelty:
         without, whole = ((before + middle + after).encode("utf-8", "replace") for middle in ("", text[start:end]))
         return (len(self._compressor.compress(whole)) - len(self._compressor.compress(without))) / (end - start)
 
+    def is_secret(self, text: str, start: int, end: int, least: float) -> bool:
+        """Whether the string adds ``least`` bytes a character, or what sets it apart from long words if it has no digit."""
+        return self(text, start, end) >= least + (0 if re.search("[0-9]", text[start:end]) else _WORDS_ADD)
+
 
 def known_secrets(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the known formats, in order of start and then of ``KINDS``."""
@@ -88,7 +95,7 @@ def _end_of_key(text: str, start: int, end: int, novelty: Novelty, least: float)
         size = line.end(1) - line.start(1)
         full = size >= 16 and abs(size - length) <= 1
         last = size < length and (lines > 1 or _KEY_ENDS.match(text, line.end()))
-        if not (full or last or size >= 16 and novelty(text, *line.span(1)) >= least):
+        if not (full or last or size >= 16 and novelty.is_secret(text, *line.span(1), least)):
             break
         end, lines = line.end(), lines + 1
         if not full:
@@ -108,7 +115,7 @@ def novel_strings(text: str, known: list[tuple[int, int, str]], novelty: Novelty
         while at <= word.end() + _NEAR and (m := _STRING.search(text, at)) and m.start() <= word.end() + _NEAR:
             listed = any(a < m.end() and m.start() < b for a, b, _ in known)
             upto = at = m.end()
-            if listed or novelty(text, *m.span()) >= least:
+            if listed or novelty.is_secret(text, *m.span(), least):
                 upto = at = _end_of_key(text, *m.span(), novelty, least)
                 if not listed or upto > m.end():
                     found.append((m.end() if listed else m.start(), upto, "novel"))
