@@ -23,6 +23,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 #: Share of a group's documents that its estimate rests on.
 CORE = 0.75
+#: The core's covariance is smaller than that of all usual documents by this factor, if they are normally distributed.
+CORE_SCALE = 1.609
 CONCENTRATION_STEPS = 4
 #: Smaller groups are measured by their language, and those of a small language by all documents.
 LEAST_GROUP = 100
@@ -65,15 +67,16 @@ def _features() -> list[Column]:
             F.log1p(F.sqrt((F.col("n_repeat_words") + F.col("n_dup_lines")) / words) * 10).alias("f2")]
 
 
-#: Documents differ by so much in each feature even where a group's core does not; variances.
-_FLOOR = {"f0": 0.02 ** 2, "f1": 0.35 ** 2, "f2": 0.35 ** 2}
+#: Variances that one symbol or one repeated phrase causes in a short text.  Without them, it would be an outlier where
+#: the group's core has none.
+_FLOOR = {"f0": 0.02 ** 2, "f1": 0.22 ** 2, "f2": 0.35 ** 2}
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
     """Per group the mean of each feature and the covariances."""
     return rows.groupBy("unit").agg(
         *[F.avg(f).alias(f"m_{f}") for f in FEATURES],
-        *[(F.covar_pop(a, b) + (_FLOOR[a] if a == b else 0)).alias(f"c_{a}{b}")
+        *[(CORE_SCALE * F.covar_pop(a, b) + (_FLOOR[a] if a == b else 0)).alias(f"c_{a}{b}")
           for i, a in enumerate(FEATURES) for b in FEATURES[i:]])
 
 
@@ -103,12 +106,13 @@ def robust_distances(rows: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5,
-                        most_distance: float = 50.0) -> DataFrame:
+                        most_distance: float = 16.27) -> DataFrame:
     """Statistics and verdict for each row of ``docs`` (doc_id, text, lang, source).
 
     ``base_failed``: fewer than ``least_words`` words, or more than
     ``most_repeated`` of them in repeated three-word windows.  ``kept`` is false
-    for those and where the squared distance exceeds ``most_distance``.  A null
+    for those and where the squared distance exceeds ``most_distance``, by default
+    what one usual document in a thousand exceeds (chi-square, three features).  A null
     language or source is a group like others.  Null and empty texts fail.
     """
     checkpoint_dir(docs.sparkSession)
