@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import (
-    fingerprints, html_extraction, labelled, language_id, near_duplicates, piece_encoding, quality_classifier, quality_rules,
-    secret_scan, source_mix, toxicity,
+    embedding_whitening, fingerprints, html_extraction, labelled, language_id, near_duplicates, piece_encoding, quality_classifier,
+    quality_rules, repeated_lines, secret_scan, source_mix, toxicity,
 )
 from pricelens.sources.tables import table_path
 
@@ -85,3 +85,25 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     model = piece_encoding.read_model()
     encoded = piece_encoding.encode_documents(_table(spark, folder, "documents"), model)
     return piece_encoding.decode_documents(encoded, model).select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "text")
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document has and loses, as ten documents or more hold them, and a digest of what stays."""
+    left = repeated_lines.drop_repeated_lines(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding in the 16 widest components, whitened.
+
+    Entries count in whole steps of 1/64.  Embeddings that are null, hold null or
+    infinite entries, or have another length than most are left out.
+    """
+    rows = _table(spark, folder, "embeddings").where("forall(embedding, c -> c IS NOT NULL AND NOT isnan(c) AND abs(c) < double('infinity'))")
+    usual = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    rows = rows.where(F.size("embedding") == (usual["length"] if usual else 0))
+    vectors = rows.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("vector"))
+    model = embedding_whitening.learn_whitening(vectors)
+    found = embedding_whitening.whiten(vectors, model)
+    return found.select("vec_id", "component", F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened", "explained",
+                        F.lit(model.identity_error if model else 0.0).alias("identity_error"))
