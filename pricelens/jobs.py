@@ -2,53 +2,55 @@
 tables (``listing_snapshots.parquet``, ``snapshot_files.parquet``,
 ``brand_requests.parquet``, ``sort_modes.parquet``) and returns a DataFrame.
 
-Reports work on the clean products table that ``ingest_snapshots`` makes from
-the raw snapshot lines; the jobs build it inside the same plan, so Catalyst
-prunes it down to the columns each report reads.  Jobs that store tables write
-below the session's ``spark.checkpoint.dir``.
+Reports read the clean products table, which is made from the raw lines once
+for each state of the raw table.  Jobs that store something take the place as
+``target``, and a rerun replaces or continues what lies there.  Without one they
+use a place below the session's ``spark.checkpoint.dir`` that is the same for
+every run over the same raw table.
 """
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators.ingest import clean_snapshots
 from pricelens.plans import batch_reports as batch
 from pricelens.plans import (
-    brands, catalog, dashboard, files, incremental, load, model, monitoring, pipelines,
+    brand_pages, brands, catalog, dashboard, files, incremental, load, model, monitoring, pipelines,
     publish,
 )
-from pricelens.session import stored_root, work_dir, work_name
-from pricelens.sources import tables
+from pricelens.schema import CORE_PRODUCT_COLUMNS
+from pricelens.session import table_root, work_name
+from pricelens.sources import csv_files, tables
 from pricelens.sources.jdbc import Connection
+from pricelens.sources.sql import StoredAnswers
 from pricelens.streaming import ingest as stream_ingest
 from pricelens.streaming import monitors as stream_monitors
-from pricelens.sources.store import overwrite
+from pricelens.sources.store import current_version, latest, publish_version, read_current
+
+
+def _place(spark: SparkSession, folder: str, table: str, source: str = "listing_snapshots") -> str:
+    return table_root(spark, table, tables.table_fingerprint(spark, folder, source))
 
 
 def products(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean products table over the raw lines in ``folder``.
+    """The stored products table over the raw lines in ``folder``, made if there is none yet.
 
-    Cleaning (a shuffle of every raw line to de-duplicate keys) runs once per
-    version of the raw table: the result is stored day-partitioned below the
-    checkpoint folder and every report reads it back, with column pruning and
-    day pruning on the stored files.
+    Reports read it back with column pruning and day pruning on the stored files.
     """
-    raw = tables.listing_snapshots(spark, folder)
-    fingerprint = tables.table_fingerprint(spark, folder, "listing_snapshots")
-    return load.stored_products(spark, raw, stored_root(spark), fingerprint)
+    return load.stored_products(spark, tables.listing_snapshots(spark, folder), _place(spark, folder, "products"))
 
 
-def cleaned_in_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean products table as one lazy plan over the raw lines (not stored)."""
-    return clean_snapshots(tables.listing_snapshots(spark, folder))
+# -- load ---------------------------------------------------------------------
 
+def ingest_snapshots(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return load.ingest_snapshots(spark, tables.listing_snapshots(spark, folder), target or _place(spark, folder, "products"))
 
-# -- load ---------------------------------------------------------------------
 
-def ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    target = work_dir(spark, "products")
-    return load.ingest_snapshots(spark, tables.listing_snapshots(spark, folder), target)
+def csv_snapshot_load(spark: SparkSession, csv_folder: str, target: str) -> DataFrame:
+    """The products table of all CSV files below ``csv_folder``, stored at ``target``."""
+    return load.ingest_snapshots(spark, csv_files.read_snapshot_folder(spark, csv_folder), target)
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,12 +129,19 @@ def brand_list(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.brand_list(products(spark, folder))
 
 
+def _brand_rows(spark: SparkSession, folder: str, brand: str) -> DataFrame:
+    root = _place(spark, folder, "brand_pages")
+    if latest(spark, root) is None:
+        brand_pages.publish_brand_pages(spark, products(spark, folder), root)
+    return brand_pages.brand_rows(spark, root, brand)
+
+
 def brand_trend(spark: SparkSession, folder: str, brand: str = dashboard.DEFAULT_BRAND) -> DataFrame:
-    return dashboard.brand_trend(products(spark, folder), brand)
+    return dashboard.brand_trend(_brand_rows(spark, folder, brand), brand)
 
 
 def brand_summary(spark: SparkSession, folder: str, brand: str = dashboard.DEFAULT_BRAND) -> DataFrame:
-    return dashboard.brand_summary(products(spark, folder), brand)
+    return dashboard.brand_summary(_brand_rows(spark, folder, brand), brand)
 
 
 def brand_trend_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,11 +203,11 @@ def discount_band_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.discount_band_transitions(products(spark, folder))
 
 
-def price_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def price_history_intervals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Price history runs, stored as a table (a rerun replaces it) and read back."""
-    target = work_dir(spark, "price_history")
-    overwrite(catalog.price_history_intervals(products(spark, folder)), target)
-    return spark.read.parquet(target).orderBy("product_id", "source_sort", "valid_from")
+    target = target or _place(spark, folder, "price_history")
+    publish_version(spark, catalog.price_history_intervals(products(spark, folder)), target)
+    return read_current(spark, target).orderBy("product_id", "source_sort", "valid_from")
 
 
 def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,11 +282,11 @@ def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return files.duplicate_key_audit(tables.listing_snapshots(spark, folder))
 
 
-def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined raw lines, written to their own table and read back."""
-    target = work_dir(spark, "quarantine")
-    overwrite(files.quarantine_bad_rows(tables.listing_snapshots(spark, folder)), target)
-    return spark.read.parquet(target).select(*files.QUARANTINE_COLUMNS)
+def quarantine_bad_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Quarantined raw lines, written to their own table (a rerun replaces it) and read back."""
+    target = target or _place(spark, folder, "quarantine")
+    publish_version(spark, files.quarantine_bad_rows(tables.listing_snapshots(spark, folder)), target)
+    return read_current(spark, target).select(*files.QUARANTINE_COLUMNS)
 
 
 # -- monitoring and model ---------------------------------------------------------
@@ -300,32 +309,40 @@ def sell_through_model(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- pipelines ---------------------------------------------------------------------
 
-def _stored_products(spark: SparkSession, folder: str, run: str) -> DataFrame:
-    return pipelines.store_products(spark, products(spark, folder), f"{run}/products")
+def batch_report_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return pipelines.batch_report_run(spark, products(spark, folder), target or _place(spark, folder, "batch_reports"))
 
 
-def batch_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    run = work_dir(spark, "batch_reports")
-    return pipelines.batch_report_run(spark, _stored_products(spark, folder, run), f"{run}/reports")
+def dashboard_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return pipelines.dashboard_refresh(spark, products(spark, folder), target or _place(spark, folder, "dashboard"))
 
 
-def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    run = work_dir(spark, "dashboard")
-    return pipelines.dashboard_refresh(spark, _stored_products(spark, folder, run), f"{run}/datasets")
+def brand_profile_lookup(spark: SparkSession, folder: str, brand: str = dashboard.DEFAULT_BRAND,
+                         datasets: str | None = None) -> DataFrame:
+    """One brand's profile from the stored dashboard datasets, which are made if there are none yet."""
+    datasets = datasets or _place(spark, folder, "dashboard")
+    if latest(spark, datasets) is None:
+        dashboard_refresh(spark, folder, datasets)
+    return pipelines.stored_brand_summary(spark, datasets, brand)
 
 
-def brand_profile_lookup(spark: SparkSession, folder: str,
-                         brand: str = dashboard.DEFAULT_BRAND) -> DataFrame:
-    """Refresh the dashboard datasets, then answer one brand's profile from them."""
-    run = work_dir(spark, "brand_profile_lookup")
-    datasets = f"{run}/datasets"
-    pipelines.dashboard_refresh(spark, _stored_products(spark, folder, run), datasets)
-    return pipelines.stored_brand_summary(spark, datasets, brand)
+def products_layout_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return pipelines.publish_products_layout(spark, products(spark, folder), target or _place(spark, folder, "products_layout"))
+
+
+#: The question that parameterized_sql answers if the caller asks none.
+DISCOUNTED_ROWS = """SELECT product_id, snapshot_date, source_sort, price, discount_pct
+FROM products WHERE brand = :brand AND discount_pct > :min_discount"""
 
 
-def products_layout_publish(spark: SparkSession, folder: str) -> DataFrame:
-    run = work_dir(spark, "products_layout")
-    return pipelines.publish_products_layout(spark, products(spark, folder), f"{run}/products")
+def parameterized_sql(spark: SparkSession, folder: str, text: str = DISCOUNTED_ROWS,
+                      params: dict[str, Any] | None = None) -> DataFrame:
+    """What ``text`` asks about the table ``products``, with a value for each :name in it; repeated questions are read back."""
+    if text == DISCOUNTED_ROWS:
+        params = {"brand": dashboard.DEFAULT_BRAND, "min_discount": 75, **(params or {})}
+    rows = products(spark, folder)
+    version = current_version(spark, _place(spark, folder, "products"))
+    return StoredAnswers(spark, _place(spark, folder, "answers"), rows, version).ask(text, params)
 
 
 # -- relational database copy ------------------------------------------------------
@@ -343,76 +360,90 @@ def copy_and_verify(spark: SparkSession, folder: str, conn: Connection | None =
     return publish.copy_and_verify(spark, products(spark, folder), conn or local_database(), table)
 
 
+def _published(spark: SparkSession, folder: str, table: str) -> Connection:
+    """A local database with a copy of the products table, for callers that name none."""
+    conn = local_database()
+    publish.copy_to_database(products(spark, folder), conn, table)
+    return conn
+
+
 def copy_reconciliation(spark: SparkSession, folder: str, conn: Connection | None = None,
                         table: str = publish.DEFAULT_TABLE) -> DataFrame:
-    conn = conn or local_database()
-    source = products(spark, folder)
-    publish.copy_to_database(source, conn, table)
-    return publish.reconcile(source, publish.read_copy(spark, conn, table))
+    """Compare products with the copy that ``copy_and_verify`` left in the database, which is only read."""
+    conn = conn or _published(spark, folder, table)
+    return publish.reconcile(products(spark, folder), publish.read_copy(spark, conn, table))
 
 
 def database_extract(spark: SparkSession, folder: str, conn: Connection | None = None,
-                     table: str = publish.DEFAULT_TABLE) -> DataFrame:
-    """Publish products, read them back in parallel ranges and store the extract."""
-    conn = conn or local_database()
-    publish.copy_to_database(products(spark, folder), conn, table)
-    target = work_dir(spark, "database_extract")
-    overwrite(publish.extract_columns(publish.read_copy(spark, conn, table)), target)
-    return spark.read.parquet(target)
+                     table: str = publish.DEFAULT_TABLE, target: str | None = None) -> DataFrame:
+    """Read the published copy back in parallel ranges and store the extract (a rerun replaces it)."""
+    conn, target = conn or _published(spark, folder, table), target or _place(spark, folder, "database_extract")
+    publish_version(spark, publish.extract_columns(publish.read_copy(spark, conn, table)), target)
+    return read_current(spark, target)
 
 
 # -- streaming ---------------------------------------------------------------------
 
-def _snapshot_stream_root(spark: SparkSession, folder: str, job: str) -> str:
-    root = work_dir(spark, job)
-    stream_ingest.run_snapshot_stream(spark, tables.table_path(folder, "listing_snapshots"), root)
-    return root
+def _streamed(spark: SparkSession, folder: str, target: str | None) -> str:
+    """Take the snapshot lines that the streamed table doesn't have yet, and return where it lies.
+
+    All streamed views read this one table.
+    """
+    target = target or _place(spark, folder, "streamed_products")
+    stream_ingest.run_snapshot_stream(spark, tables.table_path(folder, "listing_snapshots"), target)
+    return target
 
 
-def stream_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    root = _snapshot_stream_root(spark, folder, "stream_products")
-    return stream_ingest.products_view(spark, root)
+def stream_snapshot_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return stream_ingest.products_view(spark, _streamed(spark, folder, target))
 
 
-def products_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """The streamed products table read back from a compaction of its changelog."""
-    root = _snapshot_stream_root(spark, folder, "products_compaction")
-    stream_ingest.compact_products(spark, root)
-    return stream_ingest.products_view(spark, root)
+def products_compaction(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The streamed products table read back from a compaction of its micro-batches."""
+    target = _streamed(spark, folder, target)
+    stream_ingest.compact_products(spark, target)
+    return stream_ingest.products_view(spark, target)
 
 
-def stream_load_summary(spark: SparkSession, folder: str) -> DataFrame:
-    root = _snapshot_stream_root(spark, folder, "stream_load_summary")
-    return stream_ingest.load_summary_view(spark, root)
+def stream_load_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return stream_ingest.load_summary_view(spark, _streamed(spark, folder, target))
 
 
-def stream_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
-    root = _snapshot_stream_root(spark, folder, "stream_catalog_summary")
-    return stream_ingest.catalog_summary_view(spark, root)
+def stream_catalog_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return stream_ingest.catalog_summary_view(spark, _streamed(spark, folder, target))
 
 
-def stream_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    root = _snapshot_stream_root(spark, folder, "stream_daily_trend")
-    return stream_ingest.daily_trend_view(spark, root)
+def stream_daily_trend(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return stream_ingest.daily_trend_view(spark, _streamed(spark, folder, target))
 
 
-def stream_product_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    root = _snapshot_stream_root(spark, folder, "stream_product_rollup")
-    return stream_ingest.product_rollup_view(spark, root)
+def stream_product_rollup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return stream_ingest.product_rollup_view(spark, _streamed(spark, folder, target))
 
 
-def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     return stream_monitors.run_quarantine_stream(
-        spark, tables.table_path(folder, "listing_snapshots"), work_dir(spark, "stream_quarantine"))
+        spark, tables.table_path(folder, "listing_snapshots"), target or _place(spark, folder, "streamed_quarantine"))
 
 
-def stream_request_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_request_windows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     return stream_monitors.run_request_window_stream(
-        spark, tables.table_path(folder, "brand_requests"), work_dir(spark, "stream_requests"))
+        spark, tables.table_path(folder, "brand_requests"), target or _place(spark, folder, "request_windows", "brand_requests"))
+
+
+# -- daily loads -------------------------------------------------------------------
+
+def _deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return tables.snapshot_files(spark, folder), tables.listing_snapshots(spark, folder)
+
+
+def incremental_snapshot_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the deliveries that the table doesn't have yet and return it."""
+    target = target or _place(spark, folder, "loaded_products", "snapshot_files")
+    incremental.load_deliveries(spark, target, *_deliveries(spark, folder))
+    return incremental.products_table(spark, target).select(*CORE_PRODUCT_COLUMNS)
 
 
-def incremental_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every delivery in daily runs of arrival; return the final table."""
-    return incremental.incremental_load(
-        spark, work_dir(spark, "incremental_products"),
-        tables.snapshot_files(spark, folder), tables.listing_snapshots(spark, folder))
+def daily_catalog_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The daily job: load, quarantine, refresh the dashboard, and log what each day changed."""
+    return incremental.daily_run(spark, target or _place(spark, folder, "daily_catalog", "snapshot_files"), *_deliveries(spark, folder))

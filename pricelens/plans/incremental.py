@@ -1,161 +1,162 @@
-"""Incremental, restartable load of newly delivered snapshot files.
+"""Daily loads of newly delivered snapshot files, with a log of what each day changed.
 
-Deliveries are applied in batches in arrival order (received_at, then
-delivery_id).  A batch takes the lines of its files -- each file once, however
-often it was delivered -- and upserts them by key (product_id, day,
-source_sort): a stored row is replaced only by a line that comes earlier in
-arrival order (source_file, line_no).  Because that merge keeps the minimum, it
-is idempotent and order-free, so any split into batches and any stop and
-restart converge to the full load.
+A load takes the deliveries that it doesn't know yet, whenever they arrived, and reads each of
+their files once.  It rewrites only the snapshot days that the new lines touch, and
+commits all tables together.  A stopped load therefore leaves nothing behind, and the next one
+starts from the last commit.
 
-Storage (all below ``root``):
+Everything stored is a function of the deliveries known so far.  A key keeps its earliest line
+in arrival order (source_file, line_no), which no order of loading changes.  The log follows from the
+day on which each file first arrived: for every snapshot day, ``changes`` counts the keys that each
+run day added or gave another line.  Deliveries that turn up late for a day already run thus
+correct the log from that day on.
 
-* ``data/batch=<n>/_day=<d>/`` -- the merged rows of day ``d`` as of batch ``n``;
-  a batch rewrites only the days its lines touch;
-* ``manifest/batch=<n>/`` -- (day, path) of the live folder of every day;
-* ``loaded/batch=<n>/`` -- the deliveries the batch applied;
-* ``committed/batch=<n>/`` -- written last; a batch without it is redone.
+The commit names the folders of these tables:
 
-Readers resolve the last committed manifest, so they see whole batches only.
+* ``products`` and ``arrivals`` (the key and place of every line), one folder for each snapshot day;
+* ``changes``, the counts of each snapshot day by run day;
+* ``deliveries``, ``files`` (counts of lines and the snapshot days of each file) and ``quarantine``, one folder for each load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.functions.dates import try_day
 from pricelens.operators.ingest import conform, keep_first_arrival, normalise, with_discount
-from pricelens.schema import CORE_PRODUCT_COLUMNS
-
-_MANIFEST_SCHEMA = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("path", T.StringType())])
-_STORED = [*CORE_PRODUCT_COLUMNS, "source_file", "line_no"]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
-def last_committed(spark: SparkSession, root: str) -> int | None:
-    if not _exists(spark, f"{root}/committed"):
-        return None
-    row = spark.read.parquet(f"{root}/committed").agg(F.max("batch").alias("b")).first()
-    return row["b"]
-
-
-def loaded_files(spark: SparkSession, root: str, upto: int | None) -> DataFrame | None:
-    if upto is None:
-        return None
-    return spark.read.parquet(f"{root}/loaded").where(F.col("batch") <= upto).select("delivery_id", "file_name")
-
-
-def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The products table as of the last committed batch (core columns)."""
-    batch = last_committed(spark, root)
-    if batch is None:
-        return spark.createDataFrame([], T.StructType(
-            [f for f in _empty_schema(spark).fields if f.name in CORE_PRODUCT_COLUMNS]))
-    paths = [r["path"] for r in spark.read.parquet(f"{root}/manifest/batch={batch}").collect()]
-    if not paths:
-        return spark.createDataFrame([], _empty_schema(spark)).select(*CORE_PRODUCT_COLUMNS)
-    return spark.read.parquet(*paths).select(*CORE_PRODUCT_COLUMNS)
-
-
-def _empty_schema(spark: SparkSession) -> T.StructType:
-    from pricelens.schema import PRODUCTS_SCHEMA, LINEAGE_COLUMNS
-    return T.StructType(PRODUCTS_SCHEMA.fields
-                        + [T.StructField(n, t) for n, t in LINEAGE_COLUMNS])
-
-
-def read_manifest(spark: SparkSession, root: str, batch: int | None) -> dict:
-    """Live folder of every day as of ``batch`` (one row per day)."""
-    if batch is None:
-        return {}
-    return {r["day"]: r["path"] for r in
-            spark.read.parquet(f"{root}/manifest/batch={batch}").collect()}
-
-
-def apply_batch(spark: SparkSession, root: str, batch: int, deliveries: DataFrame,
-                lines: DataFrame, previous: int | None, manifest: dict) -> dict:
-    """Upsert the lines of ``deliveries`` (file_name, delivery_id) as batch ``batch``.
-
-    ``previous`` is the last committed batch and ``manifest`` its day folders;
-    returns the new manifest.
-    """
-    manifest = dict(manifest)
-    delivered = deliveries.select("delivery_id", "file_name")
-    done = loaded_files(spark, root, previous)
-    fresh = delivered if done is None else delivered.join(done.select("file_name"), "file_name", "left_anti")
-    # one file name per batch is at most one row per delivery of the day
-    new_files = sorted({r["file_name"] for r in fresh.select("file_name").distinct().collect()})
-    # every delivery of the batch is recorded; repeats of loaded files are skipped
-    (delivered.withColumn("applied", F.col("file_name").isin(new_files))
-     .write.mode("overwrite").parquet(f"{root}/loaded/batch={batch}"))
-    if new_files:
-        incoming = with_discount(normalise(conform(
-            lines.where(F.col("source_file").isin(new_files)))))
-        incoming = incoming.select(*_STORED)
-        days = sorted(r["snapshot_date"] for r in
-                      incoming.select("snapshot_date").distinct().collect())
-        stored = [manifest[d] for d in days if d in manifest]
-        merged = incoming
-        if stored:
-            merged = merged.unionByName(spark.read.parquet(*stored).select(*_STORED))
-        out = f"{root}/data/batch={batch}"
-        (keep_first_arrival(merged).withColumn("_day", F.col("snapshot_date"))
-         .repartitionByRange("_day", "product_id")
-         .write.mode("overwrite").partitionBy("_day").parquet(out))
-        for d in days:
-            manifest[d] = f"{out}/_day={d.isoformat()}"
-    (spark.createDataFrame(sorted(manifest.items()), _MANIFEST_SCHEMA)
-     .write.mode("overwrite").parquet(f"{root}/manifest/batch={batch}"))
-    (spark.createDataFrame([(batch,)], "done int")
-     .write.mode("overwrite").parquet(f"{root}/committed/batch={batch}"))
-    return manifest
-
-
-def delivery_batches(files: DataFrame) -> list[list[int]]:
-    """Delivery ids grouped into daily runs by the UTC day they were received.
-
-    Only the small manifest is read on the driver (one row per delivery).
+from pricelens.plans.files import QUARANTINE_COLUMNS, quarantine_reason
+from pricelens.plans.pipelines import dashboard_refresh
+from pricelens.schema import LINEAGE_COLUMNS, PRODUCT_KEY, PRODUCTS_SCHEMA, RAW_SNAPSHOT_SCHEMA
+from pricelens.session import checkpoint_dir
+from pricelens.sources.store import Version, commit, latest, replace
+
+_LINE = [T.StructField(name, kind) for name, kind in LINEAGE_COLUMNS]
+_SCHEMAS = {
+    "products": T.StructType([*PRODUCTS_SCHEMA, *_LINE]),
+    "arrivals": T.StructType([*(PRODUCTS_SCHEMA[name] for name in PRODUCT_KEY), *_LINE]),
+    "changes": "snapshot_date date, run_date date, new_keys long, replaced_keys long",
+    "deliveries": "delivery_id long, file_name string, run_date date",
+    "files": "file_name string, new_lines long, quarantined_lines long, days array<date>",
+    "quarantine": T.StructType([*(RAW_SNAPSHOT_SCHEMA[name] for name in QUARANTINE_COLUMNS[:-1]), T.StructField("reason", T.StringType())]),
+}
+BY_DAY = ("products", "arrivals", "changes")
+
+
+def run_date(received_at: str = "received_at") -> Column:
+    """The UTC day of a time, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(received_at) / F.lit(86_400_000_000)).cast("int"))
+
+
+def stored(spark: SparkSession, root: str, table: str, version: Version | None, days: list[str] | None = None) -> DataFrame:
+    """A table as of ``version``; of those stored by snapshot day, only ``days`` if given."""
+    folders = version.content[table] if version else {}
+    if isinstance(folders, dict):
+        folders = [folder for day, folder in folders.items() if days is None or day in days]
+    reader = spark.read.schema(_SCHEMAS[table])
+    return reader.parquet(*[f"{root}/{folder}" for folder in folders]) if folders else spark.createDataFrame([], _SCHEMAS[table])
+
+
+def _changes(arrivals: DataFrame, first_day: DataFrame) -> DataFrame:
+    """Keys that each run day added to a snapshot day, and those whose kept line it replaced."""
+    line = (arrivals.join(first_day, F.col("source_file") == F.col("file_name"))
+            .groupBy(*PRODUCT_KEY, "run_date").agg(F.min(F.struct("source_file", "line_no")).alias("line")))
+    before = Window.partitionBy(*PRODUCT_KEY).orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    return (line.withColumn("kept", F.min("line").over(before)).groupBy("snapshot_date", "run_date")
+            .agg(F.count_if(F.col("kept").isNull()).alias("new_keys"), F.count_if(F.col("line") < F.col("kept")).alias("replaced_keys")))
+
+
+def load_deliveries(spark: SparkSession, root: str, files: DataFrame, lines: DataFrame) -> Version | None:
+    """Load the deliveries of ``files`` that the tables at ``root`` don't have, and return the version that has them.
+
+    ``lines`` holds the raw lines of all files.  Lines without a valid day have no key and go to the quarantine only.
     """
-    rows = (files.select("delivery_id", "received_at",
-                         F.to_date(F.col("received_at")).alias("_day"))
-            .orderBy("received_at", "delivery_id").collect())
-    batches: list[list[int]] = []
-    current_day = None
-    for r in rows:
-        if r["_day"] != current_day:
-            batches.append([])
-            current_day = r["_day"]
-        batches[-1].append(r["delivery_id"])
-    return batches
-
-
-def incremental_load(spark: SparkSession, root: str, files: DataFrame, lines: DataFrame,
-                     batches: list[list[int]] | None = None,
-                     stop_after: int | None = None) -> DataFrame:
-    """Apply the deliveries of ``files`` that no committed batch under ``root`` has.
-
-    The record of loaded deliveries decides, so one that arrives late on a day
-    already loaded is applied too, and a restart may split the deliveries anew.
-    ``stop_after`` stops after that many batches (to resume later).  Returns the
-    table as of the last committed batch.
+    base = latest(spark, root)
+    known = stored(spark, root, "deliveries", base)
+    folder = f"load={uuid.uuid4().hex}"
+    store = lambda table, rows: rows.write.parquet(f"{root}/{folder}/{table}")
+    read = lambda table: spark.read.schema(_SCHEMAS[table]).parquet(f"{root}/{folder}/{table}")
+
+    store("deliveries", files.join(known, "delivery_id", "left_anti").select("delivery_id", "file_name", run_date().alias("run_date")))
+    pending = read("deliveries")
+    if pending.isEmpty():
+        return base
+    new_files = pending.select("file_name").distinct().join(known, "file_name", "left_anti")
+    checkpoint_dir(spark)
+    new_lines = conform(lines).join(new_files, F.col("source_file") == F.col("file_name"), "left_semi").checkpoint()
+    checked = new_lines.withColumn("reason", quarantine_reason())
+    store("quarantine", checked.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS).distinct())
+    counts = checked.groupBy("source_file").agg(
+        F.count_distinct("line_no").alias("new_lines"), F.count_distinct(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("quarantined_lines"),
+        F.collect_set(try_day("snapshot_date")).alias("days"))
+    store("files", new_files.join(counts, F.col("file_name") == F.col("source_file"), "left").select(
+        "file_name", F.coalesce("new_lines", F.lit(0)).alias("new_lines"), F.coalesce("quarantined_lines", F.lit(0)).alias("quarantined_lines"),
+        F.coalesce("days", F.array().cast("array<date>")).alias("days")))
+
+    # A known file may turn out to have arrived earlier, which changes the log of its snapshot days.
+    first_day = lambda deliveries: deliveries.groupBy("file_name").agg(F.min("run_date").alias("run_date"))
+    before, now = first_day(known), first_day(known.unionByName(pending))
+    changed = now.join(before, ["file_name", "run_date"], "left_anti")
+    every_file = stored(spark, root, "files", base).unionByName(read("files"))
+    touched = every_file.join(changed, "file_name", "left_semi").select(F.explode("days").alias("day")).distinct()
+    days = sorted(str(row["day"]) for row in touched.collect())  # one row for each day of the calendar at most
+
+    def merge(table: str, merged: DataFrame, *order: str) -> None:
+        placed = merged.withColumn("_day", F.col("snapshot_date")).repartitionByRange("_day", *order)
+        placed.write.partitionBy("_day").parquet(f"{root}/{folder}/{table}")
+
+    if days:
+        fresh = with_discount(normalise(new_lines, strict=False)).where("snapshot_date IS NOT NULL")
+        together = lambda table: stored(spark, root, table, base, days).unionByName(fresh.select(*_SCHEMAS[table].names))
+        merge("products", keep_first_arrival(together("products")), "product_id")
+        merge("arrivals", together("arrivals").distinct(), "product_id")
+        merge("changes", _changes(spark.read.schema(_SCHEMAS["arrivals"]).parquet(f"{root}/{folder}/arrivals"), now))
+
+    content = {table: dict(base.content[table]) if base else {} for table in BY_DAY}
+    content |= {table: [*(base.content[table] if base else []), f"{folder}/{table}"] for table in _SCHEMAS if table not in BY_DAY}
+    for table in BY_DAY:
+        content[table] |= {day: f"{folder}/{table}/_day={day}" for day in days}
+    return commit(spark, root, content, base)
+
+
+def products_table(spark: SparkSession, root: str, version: Version | None = None) -> DataFrame:
+    """The products table of all loaded deliveries."""
+    return stored(spark, root, "products", version or latest(spark, root)).select(*PRODUCTS_SCHEMA.names)
+
+
+def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of all loaded files that fail a check, with the reason."""
+    return stored(spark, root, "quarantine", latest(spark, root))
+
+
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each day on which files arrived: what came, and what it changed in the products table."""
+    version = latest(spark, root)
+    deliveries, files, changes = (stored(spark, root, table, version) for table in ("deliveries", "files", "changes"))
+    first_day = deliveries.groupBy("file_name").agg(F.min("run_date").alias("run_date"))
+    parts = [
+        deliveries.groupBy("run_date").agg(F.count(F.lit(1)).alias("deliveries")),
+        first_day.join(files, "file_name").groupBy("run_date").agg(
+            F.count(F.lit(1)).alias("new_files"), F.sum("new_lines").alias("new_lines"), F.sum("quarantined_lines").alias("quarantined_lines")),
+        changes.groupBy("run_date").agg(F.sum("new_keys").alias("new_keys"), F.sum("replaced_keys").alias("replaced_keys"))]
+    log = reduce(lambda a, b: a.join(b, "run_date", "left"), parts).fillna(0)
+    upto = Window.partitionBy(F.lit(0)).orderBy("run_date")  # one row for each day
+    return log.withColumn("products_rows", F.sum("new_keys").over(upto)).orderBy("run_date")
+
+
+def daily_run(spark: SparkSession, root: str, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Load what was delivered since the last run, refresh the dashboard and return the log of all days.
+
+    The dashboard's datasets lie at ``<root>/dashboard``.  A run that stopped before they were
+    refreshed is made up for by the next one.
     """
-    previous = last_committed(spark, root)
-    done = loaded_files(spark, root, previous)
-    pending = files if done is None else files.join(done.select("delivery_id"), "delivery_id", "left_anti")
-    known = delivery_batches(pending)
-    if batches is not None:
-        left = {delivery for batch in known for delivery in batch}
-        known = [[delivery for delivery in batch if delivery in left] for batch in batches]
-    manifest = read_manifest(spark, root, previous)
-    for batch in list(filter(None, known))[:stop_after]:
-        number = 0 if previous is None else previous + 1
-        chosen = files.where(F.col("delivery_id").isin(batch))
-        manifest = apply_batch(spark, root, number, chosen, lines, previous, manifest)
-        previous = number
-    return current_table(spark, root)
+    version = load_deliveries(spark, root, files, lines)
+    done = latest(spark, f"{root}/refreshed")
+    if version and (done is None or done.content != version.number):
+        dashboard_refresh(spark, products_table(spark, root, version), f"{root}/dashboard")
+        replace(spark, f"{root}/refreshed", version.number)
+    return run_log(spark, root)

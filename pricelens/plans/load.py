@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.measures import discount_mean
 from pricelens.operators.ingest import clean_snapshots
 from pricelens.schema import PRODUCTS_COLUMN_NAMES, PRODUCTS_SCHEMA
-from pricelens.sources.store import overwrite_partitioned
+from pricelens.sources.store import current_version, latest, overwrite_partitioned, publish_version
 
 
 def load_summary(products: DataFrame) -> DataFrame:
@@ -25,50 +23,33 @@ def load_summary(products: DataFrame) -> DataFrame:
 
 def ingest_snapshots(spark: SparkSession, raw: DataFrame, target: str,
                      show_summary: bool = True) -> DataFrame:
-    """Clean ``raw`` lines into the products table stored at ``target``.
+    """Clean ``raw`` lines into the products table at ``target``.
 
-    The table is written partitioned by snapshot day and replaces whatever was
-    there, so a rerun gives the same table.  Returns the stored table, read
-    back, and prints the load check.
+    The table is stored by snapshot day and replaces the one that was there as
+    a whole, so a rerun gives the same table and readers always find one.
+    Returns the stored table and prints the load check.
     """
-    products = clean_snapshots(raw)
-    overwrite_partitioned(products, target, partition_by="snapshot_date")
-    stored = read_products(spark, target)
+    publish_version(spark, clean_snapshots(raw), target, partitioned_by_day)
+    stored = current_products(spark, target)
     if show_summary:
         load_summary(stored).orderBy("source_sort").show(truncate=False)
     return stored
 
 
-# bump when the cleaning rules change, so tables stored by older code are not reused
-INGEST_VERSION = 1
-
-
-def stored_products(spark: SparkSession, raw: DataFrame, root: str, fingerprint: str) -> DataFrame:
-    """The products table of ``raw``, stored once under ``root`` and reused.
-
-    ``fingerprint`` identifies the raw input (see ``tables.table_fingerprint``);
-    a table stored for the same input and cleaning rules is read back instead
-    of cleaning the lines again.  Each run that finds none writes a folder of its
-    own, which counts once it is complete (its ``_SUCCESS`` marker).  Runs that
-    start together thus never touch each other's tables, and all are equal.
-    """
-    target = f"{root}/v{INGEST_VERSION}-{fingerprint}"
-    complete = _complete_folders(spark, target)
-    if not complete:
-        complete = [f"{target}/{uuid.uuid4().hex}"]
-        overwrite_partitioned(clean_snapshots(raw), complete[0], partition_by="snapshot_date")
-    return read_products(spark, complete[0])
+def partitioned_by_day(products: DataFrame, path: str) -> None:
+    overwrite_partitioned(products, path, partition_by="snapshot_date")
 
 
-def _complete_folders(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs(spark, f"{path}/*/_SUCCESS")
-    found = fs.globStatus(jpath)
-    return sorted(str(status.getPath().getParent()) for status in found or [])
+def stored_products(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
+    """The products table at ``target``, made from ``raw`` if there is none yet."""
+    if latest(spark, target) is None:
+        ingest_snapshots(spark, raw, target, show_summary=False)
+    return current_products(spark, target)
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+def current_products(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of the products table at ``target``."""
+    return read_products(spark, current_version(spark, target))
 
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:

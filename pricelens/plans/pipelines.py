@@ -1,17 +1,19 @@
 """End-to-end runs: the nightly batch analysis, the dashboard refresh and the
 publishing of the products table.
 
-Each run reads one stored products table (written once, then read back, which
-also cuts the lineage of the de-duplication) and writes every result to its own
-table.  Results are published as one new version, so readers switch from the
+Each run reads the columns that its results need from the products table once,
+keeps them on the executors and writes every result to its own table.  Results are published as one new version, so readers switch from the
 old set to the new set at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +21,13 @@ from pricelens.plans.batch_reports import BATCH_REPORTS
 from pricelens.plans.dashboard import (
     DASHBOARD_DATASETS, PROFILE_COLUMNS, PROFILE_COUNTS, brand_profiles,
 )
-from pricelens.plans.load import read_products
-from pricelens.sources.store import (
-    current_version, overwrite, overwrite_partitioned, publish_version,
-)
+from pricelens.schema import CORE_PRODUCT_COLUMNS
+from pricelens.sources.store import current_version, overwrite, publish_version
 
 # the stored lookup table of brand profiles beside the dashboard datasets
 BRAND_PROFILES = "brand_profiles"
 
 
-def store_products(spark: SparkSession, products: DataFrame, path: str) -> DataFrame:
-    """Write the products table partitioned by day and return it read back."""
-    overwrite_partitioned(products, path, "snapshot_date")
-    return read_products(spark, path)
-
-
 def _row_counts(spark: SparkSession, root: str, names: list[str], label: str) -> DataFrame:
     counts = [spark.read.parquet(f"{root}/{name}")
               .agg(F.count(F.lit(1)).cast("long").alias("rows"))
@@ -41,6 +35,17 @@ def _row_counts(spark: SparkSession, root: str, names: list[str], label: str) ->
     return reduce(DataFrame.unionByName, counts)
 
 
+@contextmanager
+def _read_once(products: DataFrame) -> Iterator[DataFrame]:
+    """The columns of ``products`` that the reports use, kept on the executors for as long as the results are made."""
+    kept = products.select(*CORE_PRODUCT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()  # or else each of the jobs that start together would read the table
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def _write_all(spark: SparkSession, results: dict[str, DataFrame], root: str) -> str:
     """Write every result below a new version of ``root``; publish when all succeed.
 
@@ -65,9 +70,9 @@ def batch_report_run(spark: SparkSession, products: DataFrame, root: str) -> Dat
 
     Returns (report, rows) read from the stored results.
     """
-    results = {name: fn(products) for name, fn in BATCH_REPORTS.items()}
-    path = _write_all(spark, results, root)
-    return _row_counts(spark, path, list(results), "report")
+    with _read_once(products) as kept:
+        path = _write_all(spark, {name: fn(kept) for name, fn in BATCH_REPORTS.items()}, root)
+    return _row_counts(spark, path, list(BATCH_REPORTS), "report")
 
 
 def dashboard_refresh(spark: SparkSession, products: DataFrame, root: str) -> DataFrame:
@@ -77,12 +82,13 @@ def dashboard_refresh(spark: SparkSession, products: DataFrame, root: str) -> Da
     profile from the stored datasets, so no page scans raw rows.
     Returns (dataset, rows) read from the published version.
     """
-    results = {name: fn(products) for name, fn in DASHBOARD_DATASETS.items()}
     # the brand profile's distinct counts over all days cannot be summed from
     # the per-day trend, so the profiles are stored with the datasets as the
     # table brand pages look up (one row per brand, sorted so Parquet
     # statistics skip all but the row group holding the brand)
-    path = _write_all(spark, {**results, BRAND_PROFILES: brand_profiles(products).orderBy("brand")}, root)
+    with _read_once(products) as kept:
+        results = {name: fn(kept) for name, fn in DASHBOARD_DATASETS.items()}
+        path = _write_all(spark, {**results, BRAND_PROFILES: brand_profiles(kept).orderBy("brand")}, root)
     return _row_counts(spark, path, list(results), "dataset")
 
 

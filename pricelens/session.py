@@ -52,6 +52,6 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(base, "pricelens", job, uuid.uuid4().hex)
 
 
-def stored_root(spark: SparkSession) -> str:
-    """Folder of tables stored once per input and reused across runs."""
-    return os.path.join(checkpoint_dir(spark), "pricelens", "stored_products")
+def table_root(spark: SparkSession, table: str, source: str) -> str:
+    """Where ``table`` made from ``source`` lies if the caller names no place; the same for every run."""
+    return os.path.join(checkpoint_dir(spark), "pricelens", "tables", f"{table}-{source}")

@@ -1,38 +1,34 @@
-"""Run the snapshot stream and fold its changelog into the products table and
-the incrementally maintained load views.
-
-Each micro-batch writes, under ``<root>/<view>/batch_id=<n>``, its changelog
-rows and small signed deltas (per listing order, per day, per brand, per
-discount value), the updated running totals of every (day, listing order) it
-touched, then a commit marker.  Writing is idempotent per batch id, so
-a batch replayed after a failure overwrites its own output; the stream's
-checkpoint (``<root>/_checkpoint``) holds the operator state and progress, so a
-restart resumes without losing or double counting lines.  Readers fold only
-committed batches.
+"""Streaming ingest of snapshot lines into the products table.
+
+Lines may arrive in any order and in any number of micro-batches.  Each
+micro-batch keeps the earliest line of each of its keys and adds those lines to the table
+as a folder of its own.  Keeping the earliest line is a minimum, so folding the folders
+together when the table is read gives the same rows as cleaning all lines at
+once, and a micro-batch neither reads nor rewrites what is already there.  No
+streaming state is needed, and all work is done in the JVM.
+
+``compact_products`` folds the folders into one table now and then, which keeps
+reads short.  Every view is a report over the current table, so late and
+repeated lines correct it by themselves.  A micro-batch replayed after a failure replaces its own folder, and the
+stream's checkpoint (``<root>/_checkpoint``) holds its progress: a restart neither
+loses nor repeats a line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.bands import band_right_closed
-from pricelens.functions.measures import (
-    DISCOUNT_SCALE, RATING_SCALE, round_sum_ratio, scaled,
-)
 from pricelens.operators.ingest import conform, keep_first_arrival, normalise, with_discount
-from pricelens.operators.quantiles import histogram_ranks, type5_quantiles
+from pricelens.operators.rollup import product_rollup
+from pricelens.plans.batch_reports import daily_trend
+from pricelens.plans.dashboard import catalog_summary
+from pricelens.plans.load import load_summary
 from pricelens.schema import CORE_PRODUCT_COLUMNS, RAW_SNAPSHOT_SCHEMA
-from pricelens.streaming.changelog import changelog
 from pricelens.streaming.sources import file_stream, path_exists
 
-VIEWS = ["changelog", "rollup", "sort_delta", "days", "catalog_delta", "brand_delta",
-         "discount_hist", "day_totals"]
-
-DAY_KEY = ["snapshot_date", "source_sort"]
-# exact running sums per (day, listing order): keys, scaled discount, scaled
-# rating above 0 and inventory, each with its count of non-null values
-DAY_TOTALS = ["keys", "disc_sum", "disc_n", "rating_sum", "rating_n", "inv_sum", "inv_n"]
+#: What is stored for each key: the row and its place in arrival order.
+STORED_COLUMNS = [*CORE_PRODUCT_COLUMNS, "source_file", "line_no"]
 
 
 def read_snapshot_stream(spark: SparkSession, source: str,
@@ -50,91 +46,10 @@ def normalised_lines(raw: DataFrame) -> DataFrame:
 
 
 def _write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    batch = batch.persist()
-    try:
-        changes = batch.where(F.col("kind") == "change")
-        plus = F.col("sign")
-        disc = scaled("discount_pct", DISCOUNT_SCALE)
-        rated = scaled(F.when(F.col("rating") > 0, F.col("rating")), RATING_SCALE)
-        parts = {
-            "changelog": changes.where(F.col("sign") == 1).drop(
-                "kind", "first_inventory", "last_inventory", "max_inventory",
-                "days_present", "avg_discount"),
-            "rollup": batch.where(F.col("kind") == "rollup").select(
-                "product_id", "seq", "first_inventory", "last_inventory", "max_inventory",
-                "days_present", "avg_discount"),
-            "sort_delta": changes.groupBy("source_sort").agg(
-                F.count_if(F.col("new_key")).alias("keys"),
-                F.count_if(F.col("new_sort_product")).alias("sort_products"),
-                F.sum(plus * disc).alias("disc_sum"),
-                F.sum(F.when(disc.isNotNull(), plus).otherwise(0)).alias("disc_n")),
-            "days": changes.where(F.col("new_key")).select("source_sort", "snapshot_date").distinct(),
-            "catalog_delta": changes.agg(
-                F.count_if(F.col("new_product")).alias("products"),
-                F.sum(plus * disc).alias("disc_sum"),
-                F.sum(F.when(disc.isNotNull(), plus).otherwise(0)).alias("disc_n"),
-                F.sum(plus * rated).alias("rating_sum"),
-                F.sum(F.when(rated.isNotNull(), plus).otherwise(0)).alias("rating_n")),
-            "brand_delta": changes.where(F.col("brand").isNotNull())
-                                  .groupBy("brand").agg(F.sum(plus).alias("net")),
-            "discount_hist": changes.where(disc.isNotNull())
-                                    .groupBy(disc.alias("tenths")).agg(F.sum(plus).alias("net")),
-        }
-        for view, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{root}/{view}/batch_id={batch_id}")
-        _update_day_totals(batch.sparkSession, root, batch_id, _day_deltas(changes))
-        (batch.sparkSession.range(1).select(F.lit(batch_id).alias("committed"))
-         .write.mode("overwrite").parquet(f"{root}/committed/batch_id={batch_id}"))
-    finally:
-        batch.unpersist()
-
-
-def _day_deltas(changes: DataFrame) -> DataFrame:
-    """Signed changes of the day totals in one micro-batch."""
-    plus = F.col("sign")
-
-    def signed_sum(value):
-        return F.coalesce(F.sum(plus * value), F.lit(0)).cast("long")
-
-    def signed_count(value):
-        return F.sum(F.when(value.isNotNull(), plus).otherwise(0)).cast("long")
-
-    disc = scaled("discount_pct", DISCOUNT_SCALE)
-    rated = scaled(F.when(F.col("rating") > 0, F.col("rating")), RATING_SCALE)
-    inv = F.col("inventory")
-    return changes.groupBy(*DAY_KEY).agg(
-        F.count_if(F.col("new_key")).cast("long").alias("keys"),
-        signed_sum(disc).alias("disc_sum"), signed_count(disc).alias("disc_n"),
-        signed_sum(rated).alias("rating_sum"), signed_count(rated).alias("rating_n"),
-        signed_sum(inv).alias("inv_sum"), signed_count(inv).alias("inv_n"))
-
-
-def _latest_day_totals(spark: SparkSession, root: str,
-                       before: int | None = None) -> DataFrame | None:
-    """The newest committed totals row of every (day, listing order).
-
-    With ``before``, only batches numbered below it count, so a batch replayed
-    after a failure never reads its own earlier, uncommitted output.
-    """
-    if not (path_exists(spark, f"{root}/committed") and path_exists(spark, f"{root}/day_totals")):
-        return None
-    rows = _committed(spark, root, "day_totals")
-    if before is not None:
-        rows = rows.where(F.col("batch_id") < before)
-    w = Window.partitionBy(*DAY_KEY).orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-            .select(*DAY_KEY, *DAY_TOTALS))
-
-
-def _update_day_totals(spark: SparkSession, root: str, batch_id: int, deltas: DataFrame) -> None:
-    """Write the new totals of the days this batch changed; others keep theirs."""
-    prior = _latest_day_totals(spark, root, before=batch_id)
-    totals = deltas
-    if prior is not None:
-        touched = prior.join(deltas.select(*DAY_KEY), DAY_KEY, "left_semi")
-        totals = (touched.unionByName(deltas).groupBy(*DAY_KEY)
-                  .agg(*[F.sum(c).alias(c) for c in DAY_TOTALS]))
-    totals.write.mode("overwrite").parquet(f"{root}/day_totals/batch_id={batch_id}")
+    (keep_first_arrival(batch.select(*STORED_COLUMNS))
+     .write.mode("overwrite").parquet(f"{root}/changelog/batch_id={batch_id}"))
+    (batch.sparkSession.range(1).select(F.lit(batch_id).alias("committed"))
+     .write.mode("overwrite").parquet(f"{root}/committed/batch_id={batch_id}"))
 
 
 def run_snapshot_stream(spark: SparkSession, source: str, root: str,
@@ -145,7 +60,7 @@ def run_snapshot_stream(spark: SparkSession, source: str, root: str,
     only files not yet processed.
     """
     lines = normalised_lines(read_snapshot_stream(spark, source, files_per_trigger))
-    query = (changelog(lines).writeStream
+    query = (lines.writeStream
              .foreachBatch(lambda df, batch_id: _write_batch(df, batch_id, root))
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True)
@@ -153,17 +68,6 @@ def run_snapshot_stream(spark: SparkSession, source: str, root: str,
     query.awaitTermination()
 
 
-def _committed(spark: SparkSession, root: str, view: str) -> DataFrame:
-    done = spark.read.parquet(f"{root}/committed").select("batch_id")
-    return spark.read.parquet(f"{root}/{view}").join(done, "batch_id", "left_semi")
-
-
-# what a compacted products table keeps per key: the row and its arrival order
-COMPACT_COLUMNS = [*CORE_PRODUCT_COLUMNS, "source_file", "line_no"]
-ROLLUP_COLUMNS = ["product_id", "batch_id", "seq", "first_inventory", "last_inventory",
-                  "max_inventory", "days_present", "avg_discount"]
-
-
 def _compacted_upto(spark: SparkSession, root: str) -> int | None:
     """The highest batch id folded into a finished compaction, if any."""
     if not path_exists(spark, f"{root}/compactions"):
@@ -171,63 +75,34 @@ def _compacted_upto(spark: SparkSession, root: str) -> int | None:
     return spark.read.parquet(f"{root}/compactions").agg(F.max("folded_through")).first()[0]
 
 
-def _folded_rows(spark: SparkSession, root: str, view: str, compacted: str,
-                 columns: list[str], through: int | None) -> DataFrame:
-    """Rows of ``view`` still to fold: the latest compaction plus later batches.
+def _stored_rows(spark: SparkSession, root: str, through: int | None = None) -> DataFrame:
+    """Rows still to fold: the latest compaction plus later batches.
 
-    ``batch_id`` is the partition column of every view, so the batches a
-    compaction already holds (and, with ``through``, batches after it) are
-    pruned from the scan, not read and dropped.
+    ``batch_id`` is a partition column, so the batches a compaction already
+    holds (and, with ``through``, batches after it) are pruned from the scan.
     """
-    upto = _compacted_upto(spark, root)
-    rows = _committed(spark, root, view)
+    done = spark.read.parquet(f"{root}/committed").select("batch_id")
+    rows = spark.read.parquet(f"{root}/changelog").join(done, "batch_id", "left_semi")
     if through is not None:
         rows = rows.where(F.col("batch_id") <= through)
+    upto = _compacted_upto(spark, root)
     if upto is None:
-        return rows.select(*columns)
-    schema = rows.select(*columns).schema
-    folded = spark.read.schema(schema).parquet(f"{root}/{compacted}/upto={upto}")
-    return folded.unionByName(rows.where(F.col("batch_id") > upto).select(*columns))
-
-
-def _changelog_rows(spark: SparkSession, root: str, through: int | None = None) -> DataFrame:
-    return _folded_rows(spark, root, "changelog", "compacted", COMPACT_COLUMNS, through)
-
-
-def _rollup_rows(spark: SparkSession, root: str, through: int | None = None) -> DataFrame:
-    return _folded_rows(spark, root, "rollup", "compacted_rollup", ROLLUP_COLUMNS, through)
-
-
-def _latest_rollup(rows: DataFrame) -> DataFrame:
-    """Per product, the rollup row of the newest (batch_id, seq).
-
-    A max over a struct is a map-side combinable aggregate, so a product with
-    rows in many batches is reduced in every task before the shuffle.
-    """
-    fields = ["batch_id", "seq", *[c for c in ROLLUP_COLUMNS if c not in ("product_id", "batch_id", "seq")]]
-    newest = F.col("_newest")
-    return (rows.groupBy("product_id").agg(F.max(F.struct(*fields)).alias("_newest"))
-            .select("product_id", *[newest.getField(c).alias(c) for c in fields]))
+        return rows.select(*STORED_COLUMNS)
+    folded = spark.read.schema(rows.select(*STORED_COLUMNS).schema).parquet(f"{root}/compacted/upto={upto}")
+    return folded.unionByName(rows.where(F.col("batch_id") > upto).select(*STORED_COLUMNS))
 
 
 def compact_products(spark: SparkSession, root: str) -> int | None:
-    """Fold the committed changelog into one table partitioned by snapshot day.
-
-    Without compaction every read of the products table folds every
-    micro-batch ever written, so reads slow down as the stream runs.  Keeping
-    the earliest line per key is associative: folding the previous compaction
-    together with the batches after it gives the same table as folding all
-    batches, so each compaction reads only what is new since the last one.
-    The product rollups are compacted the same way (newest row per product).
-
-    The tables are written under ``compacted/upto=<n>`` and
-    ``compacted_rollup/upto=<n>`` and only then recorded in ``compactions``,
-    so readers never see a half-written table and a failed run leaves the
-    previous compaction in force; rerunning it is safe.  It may run while the
-    stream runs: it folds the batches committed when it starts.  Folded batch
-    folders are no longer read and can be removed by the table's retention
-    policy.  Returns the highest batch id folded in, or None when no batch is
-    committed yet.
+    """Fold the batches committed so far into one table partitioned by snapshot day.
+
+    Folding the previous compaction together with the batches after it gives the
+    same table as folding all batches, so each compaction reads only what is new
+    since the last one, and that one's table.  The new table counts once it is recorded in ``compactions``:
+    readers never see a half-written one, a failed run leaves the previous
+    compaction in force, and rerunning it is safe, also while the stream runs.
+    Folded batch folders are no longer read and can be removed by the table's
+    retention policy.  Returns the highest batch id folded in, or None when no
+    batch is committed yet.
     """
     if not path_exists(spark, f"{root}/committed"):
         return None
@@ -236,84 +111,37 @@ def compact_products(spark: SparkSession, root: str) -> int | None:
         return upto
     # range partitioning splits a large day over many tasks while each task
     # holds few days, so files stay large and few
-    (keep_first_arrival(_changelog_rows(spark, root, upto))
+    (keep_first_arrival(_stored_rows(spark, root, upto))
      .repartitionByRange("snapshot_date", "product_id")
      .write.mode("overwrite").partitionBy("snapshot_date")
      .parquet(f"{root}/compacted/upto={upto}"))
-    (_latest_rollup(_rollup_rows(spark, root, upto))
-     .write.mode("overwrite").parquet(f"{root}/compacted_rollup/upto={upto}"))
     (spark.range(1).select(F.lit(upto).alias("folded_through"))
      .write.mode("overwrite").parquet(f"{root}/compactions/upto={upto}"))
     return upto
 
 
 def products_view(spark: SparkSession, root: str) -> DataFrame:
-    """The current products table: per key, the earliest line ever inserted."""
-    return keep_first_arrival(_changelog_rows(spark, root)).select(*CORE_PRODUCT_COLUMNS)
+    """The current products table: per key, the earliest line that ever arrived."""
+    return keep_first_arrival(_stored_rows(spark, root)).select(*CORE_PRODUCT_COLUMNS)
 
 
 def load_summary_view(spark: SparkSession, root: str) -> DataFrame:
-    """The post-load check per listing order, folded from the deltas."""
-    sorts = _committed(spark, root, "sort_delta").groupBy("source_sort").agg(
-        F.sum("keys").alias("row_count"),
-        F.sum("sort_products").alias("unique_products"),
-        round_sum_ratio(F.sum("disc_sum"), F.sum("disc_n"), DISCOUNT_SCALE, 1).alias("avg_discount_pct"))
-    days = (_committed(spark, root, "days").select("source_sort", "snapshot_date").distinct()
-            .groupBy("source_sort").agg(F.count(F.lit(1)).alias("days_covered")))
-    return (sorts.join(days, "source_sort", "left")
-            .select("source_sort", F.col("row_count").cast("long"),
-                    F.col("unique_products").cast("long"),
-                    F.coalesce(F.col("days_covered"), F.lit(0)).cast("long").alias("days_covered"),
-                    "avg_discount_pct"))
+    """The post-load check per listing order."""
+    return load_summary(products_view(spark, root))
 
 
 def catalog_summary_view(spark: SparkSession, root: str) -> DataFrame:
-    """The one-row catalog headline figures, folded from the deltas."""
-    totals = _committed(spark, root, "catalog_delta").agg(
-        F.sum("products").cast("long").alias("total_products"),
-        round_sum_ratio(F.sum("disc_sum"), F.sum("disc_n"), DISCOUNT_SCALE, 1).alias("avg_discount"),
-        round_sum_ratio(F.sum("rating_sum"), F.sum("rating_n"), RATING_SCALE, 2).alias("avg_rating"))
-    brands = (_committed(spark, root, "brand_delta").groupBy("brand").agg(F.sum("net").alias("net"))
-              .agg(F.count_if(F.col("net") > 0).alias("total_brands")))
-    days = (_committed(spark, root, "days").select("snapshot_date").distinct()
-            .agg(F.count(F.lit(1)).alias("days_tracked")))
-    hist = (_committed(spark, root, "discount_hist").groupBy("tenths").agg(F.sum("net").alias("net"))
-            .where(F.col("net") > 0).withColumn("_all", F.lit(1)))
-    ranked = histogram_ranks(hist, ["_all"], "tenths", weight="net")
-    median = type5_quantiles(ranked, ["_all"], "tenths", {"median": (1, 2)}).select(
-        (F.round(F.col("median")).cast("double") / float(10 ** DISCOUNT_SCALE)).alias("median_discount"))
-    # every frame joined here is a global aggregate: exactly one row each
-    one_median = median.agg(F.max("median_discount").alias("median_discount"))
-    return (totals.crossJoin(brands).crossJoin(days).crossJoin(one_median)
-        .select("total_products", F.col("total_brands").cast("long"),
-                F.col("days_tracked").cast("long"), "avg_discount", "median_discount",
-                "avg_rating"))
+    """The one-row catalog headline figures."""
+    return catalog_summary(products_view(spark, root))
 
 
 def daily_trend_view(spark: SparkSession, root: str) -> DataFrame:
-    """The daily trend per listing order from the newest totals of each day."""
-    totals = _latest_day_totals(spark, root)
-    if totals is None:
-        totals = spark.createDataFrame([], "snapshot_date date, source_sort string, "
-                                       + ", ".join(f"{c} long" for c in DAY_TOTALS))
-    return totals.select(
-        *DAY_KEY,
-        F.col("keys").cast("long").alias("products_listed"),
-        round_sum_ratio(F.col("disc_sum"), F.col("disc_n"), DISCOUNT_SCALE, 1).alias("avg_discount"),
-        round_sum_ratio(F.col("rating_sum"), F.col("rating_n"), RATING_SCALE, 3).alias("avg_rating"),
-        round_sum_ratio(F.col("inv_sum"), F.col("inv_n"), 0, 0).alias("avg_inventory"),
-    ).orderBy(*DAY_KEY)
+    """The daily trend per listing order."""
+    return daily_trend(products_view(spark, root))
 
 
 def product_rollup_view(spark: SparkSession, root: str) -> DataFrame:
-    """The latest stock path and band of every product."""
-    latest = _latest_rollup(_rollup_rows(spark, root))
-    first, last = F.col("first_inventory"), F.col("last_inventory")
-    depletion = F.when(first.isNotNull() & last.isNotNull(), F.greatest(first - last, F.lit(0)))
-    return latest.select(
-        "product_id", "first_inventory", "last_inventory", "max_inventory", "days_present",
-        "avg_discount",
-        F.when(depletion > 0, 1).otherwise(0).alias("sold_anything"),
-        F.coalesce(F.col("max_inventory") > first, F.lit(False)).alias("restock_flag"),
-        band_right_closed("avg_discount").alias("discount_bucket"),
-    )
+    """The current stock path and band of every product."""
+    return product_rollup(products_view(spark, root)).select(
+        "product_id", "first_inventory", "last_inventory", "max_inventory", "days_present", "avg_discount",
+        "sold_anything", "restock_flag", "discount_bucket")
