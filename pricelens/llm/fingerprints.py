@@ -84,16 +84,16 @@ def _with_next(docs: DataFrame) -> DataFrame:
     cuts = placed.approxQuantile("_place", [i / runs for i in range(1, runs)], 0.2 / runs)
     splits = [float("-inf"), *sorted({c for c in cuts if abs(c) != float("inf")}), float("inf")]
     placed = Bucketizer(splits=splits, inputCol="_place", outputCol="_run").transform(placed) if len(splits) > 2 else placed.withColumn("_run", F.lit(0.0))
-    heads = sorted(tuple(r) for r in placed.groupBy("_run").agg(F.min("_place")).collect())
+    heads = sorted(tuple(r) for r in placed.groupBy("_run").agg(F.max("doc_id")).collect())
     if not heads:
         return placed.select("doc_id", "text", "_run", F.lit(0).alias("extra"))
-    before = [(place, heads[i - 1][0]) for i, (_, place) in enumerate(heads)]
-    before = F.broadcast(spark.createDataFrame(before, "_place double, _before double"))
+    before = [(head, heads[i - 1][0]) for i, (_, head) in enumerate(heads)]
+    before = F.broadcast(spark.createDataFrame(before, "_head long, _before double"))
     own, extra = F.struct("_run", F.lit(0).alias("extra")), F.struct(F.col("_before").alias("_run"), F.lit(1).alias("extra"))
     copies = F.when(F.col("_before").isNull(), F.array(own)).otherwise(F.array(own, extra))
-    return (placed.join(before, "_place", "left").select("doc_id", "text", "_place", F.explode(copies).alias("at"))
-            .select("doc_id", "text", "_place", "at.*").repartition(runs, "_run")
-            .sortWithinPartitions("_run", "extra", "_place", F.xxhash64("text"), "text").select("doc_id", "text", "_run", "extra"))
+    return (placed.join(before, F.col("doc_id").eqNullSafe(F.col("_head")), "left").select("doc_id", "text", F.explode(copies).alias("at"))
+            .select("doc_id", "text", "at.*").repartition(runs, "_run")
+            .sortWithinPartitions("_run", "extra", F.desc_nulls_last("doc_id"), F.xxhash64("text"), "text").select("doc_id", "text", "_run", "extra"))
 
 
 def fingerprint_edits(docs: DataFrame, width: int = 5) -> DataFrame:

@@ -30,20 +30,22 @@ SCRIPTS = [
     (0xAC00, 0xD7AF, "Hangul"),
 ]
 _MOST_CHARS = 1_000_000
+#: No letter has a code point from here on.
+LETTERS_END = 0x40000
 
 
 class Letters:
-    """For every code point of the basic plane: its lower case, whether it is a letter, and its script as a bit."""
+    """For every code point whether it is a letter; for those of the basic plane also its lower case and its script as a bit."""
 
     def __init__(self) -> None:
         chars = [chr(c) if not 0xD800 <= c < 0xE000 else " " for c in range(1 << 16)]
-        self.letter = np.array([c.isalpha() for c in chars])
+        self.letter = np.array([*(c.isalpha() for c in chars), *(chr(c).isalpha() for c in range(1 << 16, LETTERS_END))])
         self.lower = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in chars], np.uint32)
         names = list(dict.fromkeys(name for _, _, name in SCRIPTS))
         self.script = np.zeros(1 << 16, np.int32)
         for low, high, name in SCRIPTS:
             self.script[low:high + 1] = 1 << names.index(name)
-        self.script[~self.letter] = 0
+        self.script[~self.letter[:1 << 16]] = 0
 
 
 @dataclass
@@ -63,7 +65,7 @@ def _words(texts: list[str], letters: Letters) -> Words:
     points = np.frombuffer((" " + " ".join(texts) + " ").encode("utf-32-le", "replace"), np.uint32)
     begins = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts]))) + 1
     basic = np.minimum(points, 0xFFFF).astype(np.int64)
-    letter = letters.letter[basic] | (points > 0xFFFF)
+    letter = letters.letter[np.minimum(points, LETTERS_END - 1)]
     edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
     start, end = edges[0::2], edges[1::2]
     low = np.where(letter, letters.lower[basic], 32).astype(np.uint64)

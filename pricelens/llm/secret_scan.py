@@ -12,7 +12,9 @@ A secret goes on over the lines of a key that follow it directly.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -33,7 +35,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 _SENSITIVE = re.compile(r"(?i)(?:key|secret|token|passw|passphrase|auth|credential|bearer|private|signature)")
-_STRING = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_SHORTEST = 16
+_STRING = re.compile(rf"[A-Za-z0-9+/_-]{{{_SHORTEST},}}={{0,2}}")
 #: Long words that the compressor doesn't know add up to so many more bytes a character than ``least``.  Random letters
 #: add more still, so this decides for strings without digits.
 _WORDS_ADD = 0.15
@@ -110,10 +113,13 @@ def novel_strings(text: str, known: list[tuple[int, int, str]], novelty: Novelty
     """
     found = []
     upto = 0
+    starts, ends = [a for a, _, _ in known], [0, *accumulate((b for _, b, _ in known), max)]
     for word in _SENSITIVE.finditer(text):
-        at = max(upto, word.end())
-        while at <= word.end() + _NEAR and (m := _STRING.search(text, at)) and m.start() <= word.end() + _NEAR:
-            listed = any(a < m.end() and m.start() < b for a, b, _ in known)
+        at, limit = max(upto, word.end()), word.end() + _NEAR + _SHORTEST
+        # a string that starts near the word has its first characters before the limit; it may go on beyond
+        while at < limit and (begin := _STRING.search(text, at, limit)):
+            m = _STRING.match(text, begin.start())
+            listed = ends[bisect_left(starts, m.end())] > m.start()
             upto = at = m.end()
             if listed or novelty.is_secret(text, *m.span(), least):
                 upto = at = _end_of_key(text, *m.span(), novelty, least)

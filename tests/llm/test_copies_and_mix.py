@@ -82,6 +82,7 @@ def test_near_copies_of_an_empty_table(spark):
 
 def test_fingerprints_of_edits(spark, prose):
     rows = [(i * 3, prose(i % 9, 5 + 40 * (i % 4))) for i in range(30)] + [(1000, None), (1001, "é"), (1002, "")]
+    rows += [(2 ** 60 + i * 7 % 20, prose(i, 30)) for i in range(20)]  # numbers that a double can't tell apart
     found = {r.doc_id: r for r in fingerprints.fingerprint_edits(spark.createDataFrame(rows, DOCS)).collect()}
     order = sorted(rows, reverse=True)
     for (doc, text), (following, other) in zip(order, [*order[1:], order[0]]):

@@ -13,9 +13,9 @@ def test_language_of_unseen_texts_and_of_mixed_ones(spark, prose):
     known += [(90 + i, "слово за слово и дело", "ru") for i in range(5)] + [(99, "text", None)]
     model = language_id.learn_languages(spark.createDataFrame(known, DOCS + ", lang string"))
     mixed = f"{prose(900, 30, NORTH)} {prose(901, 20, SOUTH)}"
-    rows = [(1, prose(800, 30, NORTH)), (2, prose(801, 30, SOUTH)), (3, None), (4, "12 %"), (5, mixed), (6, "дело"), (7, "")]
+    rows = [(1, prose(800, 30, NORTH)), (2, prose(801, 30, SOUTH)), (3, None), (4, "12 %"), (5, mixed), (6, "дело"), (7, ""), (8, "\U0001f600 \U0001f680\U0001f680")]
     found = {r.doc_id: r for r in language_id.identify_languages(spark.createDataFrame(rows, DOCS), model).collect()}
-    assert [found[i].lang_pred for i in range(1, 8)] == ["no", "so", "und", "und", "no", "ru", "und"]
+    assert [found[i].lang_pred for i in range(1, 9)] == ["no", "so", "und", "und", "no", "ru", "und", "und"]
     assert [s.lang for s in found[5].spans] == ["no", "so"]
     assert found[3].score == 0 and 0.5 < found[5].score < 1
     untaught = language_id.learn_languages(spark.createDataFrame([], DOCS + ", lang string"))
