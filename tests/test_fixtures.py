@@ -10,7 +10,7 @@ from pricelens.functions import bands, measures
 from pricelens.operators import ingest
 from pricelens.operators.quantiles import box_statistics
 from pricelens.operators.rollup import product_rollup
-from pricelens.plans import batch_reports as batch
+from pricelens.plans import batch_reports as batch, catalog
 from pricelens.plans import dashboard
 
 from fixtures import day, products, raw_lines
@@ -205,3 +205,11 @@ def test_products_per_discount_band(spark):
         (None, 1, 25.0), ("<40%", 1, 12.5), ("40-60%", 2, 37.5), ("60-75%", 1, 12.5), ("75%+", 1, 12.5)]
     assert [tuple(r) for r in dashboard.discount_band_products(df).collect()] == [
         ("<40%", 1), ("40–60%", 2), ("60–75%", 1), ("75%+", 1), (None, 1)]
+
+
+def test_discount_bands_of_each_day(spark):
+    rows = [(1, 10.0, 0), (1, 39.9, 0), (2, 60.0, 0), (3, None, 0), (1, 76.0, 1)]
+    df = products(spark, [{"product_id": p, "discount_pct": d, "snapshot_date": day(i)} for p, d, i in rows])
+    assert [tuple(r) for r in catalog.daily_discount_distribution(df).collect()] == [
+        (day(0), "discount", None, 1, 1, 25.0), (day(0), "discount", "40-60%", 1, 1, 25.0), (day(0), "discount", "<40%", 1, 2, 50.0),
+        (day(1), "discount", "75%+", 1, 1, 100.0)]
