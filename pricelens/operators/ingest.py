@@ -7,9 +7,8 @@ Steps, all declarative so Catalyst prunes unused columns down to the scan:
 2. normalise: the day from the first ten characters of snapshot_date (a
    malformed value fails the load), flags as 0/1;
 3. de-duplicate: per key (product_id, day, source_sort) keep the earliest line in
-   arrival order (source_file, line_no) -- one hash shuffle on the key, then a
-   per-key ``row_number`` that Spark turns into a group limit before and after
-   the exchange, so repeated lines are dropped map-side where they meet;
+   arrival order (source_file, line_no) -- a minimum per key, which every task
+   takes over its own lines before the one hash shuffle on the key;
 4. derive discount_pct = rint((mrp - price) / mrp * 100 * 10) / 10, never
    clamped, null when mrp is 0 or a price is missing.
 
