@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby, islice
 
@@ -55,7 +55,6 @@ def _edits(turn: str | None, after: str) -> Iterator[tuple[str, int, str]]:
         yield REROLE, broken + REROLE_COST, follow
 
 
-@lru_cache(1 << 16)
 def cheapest_edits(turns: tuple[str, ...], after: str, until: str | None) -> tuple[int, str] | None:
     """Cost and letters of the cheapest edits of ``turns`` behind a turn of role ``after``, the first in ASCII order.
 
@@ -95,8 +94,11 @@ def cheapest_edits(turns: tuple[str, ...], after: str, until: str | None) -> tup
         bound = beyond
 
 
-def _repaired(conv_id: int | None, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The turns of one conversation, in order, with edits and new roles; inserted turns have no turn number."""
+def _repaired(conv_id: int | None, rows: Iterator[tuple], search: Callable[..., tuple[int, str] | None]) -> Iterator[tuple]:
+    """The turns of one conversation, in order, with edits and new roles; inserted turns have no turn number.
+
+    ``search`` is ``cheapest_edits``, or remembers what that found.
+    """
     ways, role, held = {"": (0, "")}, "", []
 
     def written(letters: str) -> Iterator[tuple]:
@@ -112,7 +114,7 @@ def _repaired(conv_id: int | None, rows: Iterator[tuple]) -> Iterator[tuple]:
         del held[:at]
 
     def onwards(turns: tuple[str, ...], until: str | None) -> tuple[int, str] | None:
-        found = ((way, cheapest_edits(turns, after, until)) for after, way in ways.items())
+        found = ((way, search(turns, after, until)) for after, way in ways.items())
         return min(((way[0] + more[0], way[1] + more[1]) for way, more in found if more), default=None)
 
     span: list[str] = []
@@ -167,7 +169,8 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     names = [*_TURN, "edit", "new_role"]
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches((row for group in groupby(_rows(batches), key=lambda r: r[0]) for row in _repaired(*group)), names)
+        search = lru_cache(1 << 16)(cheapest_edits)  # most spans look like others
+        return _batches((row for group in groupby(_rows(batches), key=lambda r: r[0]) for row in _repaired(*group, search)), names)
 
     return rows.mapInArrow(repair, _schema(names))
 
