@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.plans import batch_reports as batch
 from pricelens.plans import (
     brand_pages, brands, catalog, dashboard, files, incremental, load, model, monitoring, pipelines,
-    publish,
+    publish, reach,
 )
 from pricelens.schema import CORE_PRODUCT_COLUMNS
 from pricelens.session import table_root, work_name
@@ -447,3 +447,11 @@ def incremental_snapshot_load(spark: SparkSession, folder: str, target: str | No
 def daily_catalog_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The daily job: load, quarantine, refresh the dashboard, and log what each day changed."""
     return incremental.daily_run(spark, target or _place(spark, folder, "daily_catalog", "snapshot_files"), *_deliveries(spark, folder))
+
+
+def distinct_product_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """How many different products each brand listed so far and lately, kept up with the daily loads."""
+    loaded_root = target or _place(spark, folder, "loaded_products", "snapshot_files")
+    loaded = incremental.load_deliveries(spark, loaded_root, *_deliveries(spark, folder))
+    reach.update_listed_days(spark, f"{loaded_root}/listed_days", loaded_root, loaded)
+    return reach.distinct_product_counts(spark, f"{loaded_root}/listed_days")
