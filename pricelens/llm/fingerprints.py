@@ -3,7 +3,8 @@
 A text's five-word shingles are hashed once, and each of 64 universal hash
 functions keeps the smallest value over all shingles.  The share of positions at
 which two fingerprints agree estimates the Jaccard similarity of the shingle
-sets.  Bands of the signature find near copies by an ordinary join.
+sets.  Documents that agree in a band of positions are candidates for near copies,
+and their whole texts decide.
 """
 
 from __future__ import annotations
@@ -17,12 +18,18 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.near_duplicates import confirm_pairs
-from pricelens.llm.text_arrays import chunks, shingles
+from pricelens.llm.near_duplicates import confirm_pairs, near_duplicates
+from pricelens.llm.text_arrays import chunks, shingle_sets, shingles
+from pricelens.operators.components import connected_components
+from pricelens.session import checkpoint_dir
 
 FUNCTIONS = 64
-#: Positions of a signature that make a band.
-BAND = 4
+#: Positions of a signature that make a band.  Two texts with a similarity of 0.75 share none of the 21 bands once in 100,000 times.
+BAND = 3
+#: Documents of a band that are compared pair by pair.
+BAND_DOCS = 16
+#: A pair's share of equal positions is further below its similarity than this once in 100,000 times.
+ESTIMATE_SLACK = 0.25
 
 
 def signatures(texts: Iterable[str | None], width: int = 5) -> np.ndarray:
@@ -48,27 +55,59 @@ def as_text(rows: np.ndarray) -> list[str]:
     return [row.astype(">u2").tobytes().hex() for row in rows]
 
 
-def fingerprint_documents(docs: DataFrame, width: int = 5) -> DataFrame:
-    """(doc_id, fingerprint) for each row of ``docs`` (doc_id, text); null counts as empty."""
+def _distinct_sets(docs: DataFrame, width: int) -> DataFrame:
+    """(doc_id, set_id, fingerprint) of each row of ``docs`` that has words; ``set_id`` is equal for equal shingle sets."""
     def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": as_text(signatures(batch["text"], width))})
+            sets = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in shingle_sets(batch["text"], width)]
+            rows = pd.DataFrame({"doc_id": batch["doc_id"], "set_id": sets, "fingerprint": [r.tobytes() for r in signatures(batch["text"], width)]})
+            yield rows[rows["set_id"].notna()]
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(prints, "doc_id long, fingerprint string")
+    return docs.where("doc_id IS NOT NULL").selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(
+        prints, "doc_id long, set_id binary, fingerprint binary")
 
 
-def matching_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5) -> DataFrame:
-    """Pairs (a, b) of documents that share a band and have at least ``similarity``, by their whole texts.
+def _agreeing(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` (a, b) whose fingerprints agree in at least the share ``least`` of all positions."""
+    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[name]), np.uint16).reshape(-1, FUNCTIONS) for name in ("print_a", "print_b"))
+            yield batch.loc[(a == b).mean(1) >= least, ["a", "b"]]
+
+    side = lambda name: nodes.select(F.col("doc").alias(name), F.col("fingerprint").alias(f"print_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(near, "a long, b long")
 
-    Each band's documents are paired with the smallest doc_id among them, so a
-    band with very many gives as many pairs as documents.
+
+def matching_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5) -> DataFrame:
+    """(doc_id, match_id) for each document with a near copy of a smaller doc_id; ``match_id`` is the smallest of its group.
+
+    Near copies have a Jaccard similarity of at least ``similarity`` by their whole texts,
+    and groups are what such links hold together.  Documents with equal shingle
+    sets share one entry.  Those that share a band are compared pair by pair.  Bands with more
+    than ``BAND_DOCS`` documents, such as a much quoted passage or a large group of copies, would give
+    too many pairs.  Their documents are grouped by their sketches instead, which finds
+    all links among them.  Texts without words and rows without a doc_id match nothing.
+    Rows that share a doc_id count as one document.
     """
-    bands = F.expr(f"transform(sequence(0, {FUNCTIONS // BAND - 1}), i -> struct(i, substring(fingerprint, i * {4 * BAND} + 1, {4 * BAND})))")
-    listed = (fingerprint_documents(docs, width).where(F.col("fingerprint") != "f" * 4 * FUNCTIONS)
-              .select("doc_id", F.explode(bands).alias("band")))
-    smallest = listed.groupBy("band").agg(F.min("doc_id").alias("a"))
-    pairs = listed.join(smallest, "band").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    return confirm_pairs(pairs, docs, similarity, width)
+    checkpoint_dir(docs.sparkSession)
+    sets = _distinct_sets(docs, width).checkpoint()
+    nodes = sets.groupBy("set_id", "fingerprint").agg(F.min("doc_id").alias("doc")).checkpoint()
+    bands = F.expr(f"transform(sequence(0, {FUNCTIONS // BAND - 1}), i -> xxhash64(i, substring(fingerprint, i * {2 * BAND} + 1, {2 * BAND})))")
+    entries = nodes.select("doc", F.explode(bands).alias("band"))
+    lengths = entries.groupBy("band").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
+    listed = entries.join(lengths, "band").checkpoint()
+    crowded = listed.where(F.col("length") > BAND_DOCS).select("doc").distinct().checkpoint()
+    short = listed.where(F.col("length") <= BAND_DOCS).join(crowded.withColumn("crowded", F.lit(True)), "doc", "left")
+    side = lambda name: short.select("band", F.col("doc").alias(name), F.col("crowded").alias(f"crowded_{name}"))
+    pairs = side("a").join(side("b"), "band").where("a < b AND (crowded_a IS NULL OR crowded_b IS NULL)").select("a", "b").distinct()
+    pairs = _agreeing(pairs, nodes, similarity - ESTIMATE_SLACK).checkpoint()
+
+    texts = lambda wanted: docs.select(F.col("doc_id").cast("long"), "text").join(wanted.toDF("doc_id"), "doc_id", "left_semi")
+    paired = texts(pairs.select(F.explode(F.array("a", "b"))).distinct())
+    grouped = near_duplicates(texts(crowded), similarity, width).where("NOT kept").select(F.col("component_id").alias("a"), F.col("doc_id").alias("b"))
+    equal = sets.join(nodes, ["set_id", "fingerprint"]).where("doc < doc_id").select(F.col("doc").alias("a"), F.col("doc_id").alias("b"))
+    links = confirm_pairs(pairs, paired, similarity, width).unionByName(grouped).unionByName(equal)
+    return connected_components(links, "a", "b").where("node != label").toDF("doc_id", "match_id")
 
 
 def _with_next(docs: DataFrame) -> DataFrame:

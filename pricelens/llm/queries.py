@@ -60,8 +60,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """The fingerprint of each document beside those of an edited text and of the next document."""
-    return fingerprints.fingerprint_edits(_table(spark, folder, "documents"))
+    """The fingerprint of each document beside those of an edited text and of the next document.
+
+    ``match_id`` is the smallest doc_id among the document and its near copies.
+    """
+    docs = _table(spark, folder, "documents")
+    found = fingerprints.fingerprint_edits(docs).join(fingerprints.matching_documents(docs), "doc_id", "left")
+    return found.withColumn("match_id", F.coalesce("match_id", "doc_id"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,9 +97,32 @@ def test_fingerprints_of_edits(spark, prose):
         assert (found[doc].fingerprint == found[following].fingerprint) == (a == b)
 
 
-def test_matching_documents(spark, prose):
-    rows = [(1, prose(1, 80)), (2, prose(1, 80)), (3, prose(2, 80)), (4, None)]
-    assert [tuple(r) for r in fingerprints.matching_documents(spark.createDataFrame(rows, DOCS)).collect()] == [(1, 2)]
+def _matched(spark, rows):
+    """The smallest doc_id of each document's group of matches."""
+    found = dict(map(tuple, fingerprints.matching_documents(spark.createDataFrame(rows, DOCS)).collect()))
+    return {doc: found.get(doc, doc) for doc, _ in rows if doc is not None}
+
+
+def test_matching_documents_match_all_pairs(spark, copied):
+    assert _matched(spark, [*copied, (None, copied[0][1])]) == brute_components(copied)
+
+
+def test_matches_in_crowded_bands(spark, prose):
+    passage, rows = prose(900, 90), []
+    for i in range(120):  # a quoted passage, with near copies in pairs among those that quote it
+        words = f"{prose(2000 + i // 2, 90)} {passage}".split()
+        words[i % 60] = f"changed{i}"
+        rows.append((i, " ".join(words)))
+    for i in range(150):  # copies that are often nearer to each other than to the text they come from
+        rng, words = random.Random(i), prose(500, 304).split()
+        for place in rng.sample(range(304), rng.randint(5, 12)):
+            words[place] = f"changed{rng.randrange(10**6)}"
+        rows.append((1000 + i, " ".join(words)))
+    assert _matched(spark, rows) == brute_components(rows)
+
+
+def test_nothing_matches_in_an_empty_table(spark):
+    assert _matched(spark, []) == {}
 
 
 def test_mix_comes_near_its_targets(spark, prose):
