@@ -30,6 +30,7 @@ BAND = 3
 BAND_DOCS = 16
 #: A pair's share of equal positions is further below its similarity than this once in 100,000 times.
 ESTIMATE_SLACK = 0.25
+PICK_BUCKETS = 1 << 20
 
 
 def signatures(texts: Iterable[str | None], width: int = 5) -> np.ndarray:
@@ -78,6 +79,16 @@ def _agreeing(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(near, "a long, b long")
 
 
+def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``wanted`` (doc) rows of ``docs`` and a few others, without a shuffle of texts.
+
+    What is broadcast are the buckets that the wanted documents fall in, ``PICK_BUCKETS`` numbers at most.
+    """
+    bucket = lambda c: F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(PICK_BUCKETS)).cast("int")
+    held = F.broadcast(wanted.select(bucket("doc").alias("_bucket")).distinct())
+    return docs.withColumn("_bucket", bucket("doc_id")).join(held, "_bucket", "left_semi").select("doc_id", "text")
+
+
 def matching_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5) -> DataFrame:
     """(doc_id, match_id) for each document with a near copy of a smaller doc_id; ``match_id`` is the smallest of its group.
 
@@ -102,9 +113,8 @@ def matching_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5
     pairs = side("a").join(side("b"), "band").where("a < b AND (crowded_a IS NULL OR crowded_b IS NULL)").select("a", "b").distinct()
     pairs = _agreeing(pairs, nodes, similarity - ESTIMATE_SLACK).checkpoint()
 
-    texts = lambda wanted: docs.select(F.col("doc_id").cast("long"), "text").join(wanted.toDF("doc_id"), "doc_id", "left_semi")
-    paired = texts(pairs.select(F.explode(F.array("a", "b"))).distinct())
-    grouped = near_duplicates(texts(crowded), similarity, width).where("NOT kept").select(F.col("component_id").alias("a"), F.col("doc_id").alias("b"))
+    paired = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")), docs)
+    grouped = near_duplicates(_texts_of(crowded, docs), similarity, width).where("NOT kept").select(F.col("component_id").alias("a"), F.col("doc_id").alias("b"))
     equal = sets.join(nodes, ["set_id", "fingerprint"]).where("doc < doc_id").select(F.col("doc").alias("a"), F.col("doc_id").alias("b"))
     links = confirm_pairs(pairs, paired, similarity, width).unionByName(grouped).unionByName(equal)
     return connected_components(links, "a", "b").where("node != label").toDF("doc_id", "match_id")
