@@ -79,14 +79,14 @@ def _agreeing(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(near, "a long, b long")
 
 
-def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``wanted`` (doc) rows of ``docs`` and a few others, without a shuffle of texts.
+def _picked(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is a ``wanted`` doc, and a few others, without a shuffle of ``rows``.
 
     What is broadcast are the buckets that the wanted documents fall in, ``PICK_BUCKETS`` numbers at most.
     """
     bucket = lambda c: F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(PICK_BUCKETS)).cast("int")
     held = F.broadcast(wanted.select(bucket("doc").alias("_bucket")).distinct())
-    return docs.withColumn("_bucket", bucket("doc_id")).join(held, "_bucket", "left_semi").select("doc_id", "text")
+    return rows.withColumn("_bucket", bucket(key)).join(held, "_bucket", "left_semi").drop("_bucket")
 
 
 def matching_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5) -> DataFrame:
@@ -102,7 +102,7 @@ def matching_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5
     """
     checkpoint_dir(docs.sparkSession)
     sets = _distinct_sets(docs, width).checkpoint()
-    nodes = sets.groupBy("set_id", "fingerprint").agg(F.min("doc_id").alias("doc")).checkpoint()
+    nodes = sets.groupBy("set_id", "fingerprint").agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies")).checkpoint()
     bands = F.expr(f"transform(sequence(0, {FUNCTIONS // BAND - 1}), i -> xxhash64(i, substring(fingerprint, i * {2 * BAND} + 1, {2 * BAND})))")
     entries = nodes.select("doc", F.explode(bands).alias("band"))
     lengths = entries.groupBy("band").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
@@ -110,13 +110,15 @@ def matching_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5
     crowded = listed.where(F.col("length") > BAND_DOCS).select("doc").distinct().checkpoint()
     short = listed.where(F.col("length") <= BAND_DOCS).join(crowded.withColumn("crowded", F.lit(True)), "doc", "left")
     side = lambda name: short.select("band", F.col("doc").alias(name), F.col("crowded").alias(f"crowded_{name}"))
-    pairs = side("a").join(side("b"), "band").where("a < b AND (crowded_a IS NULL OR crowded_b IS NULL)").select("a", "b").distinct()
-    pairs = _agreeing(pairs, nodes, similarity - ESTIMATE_SLACK).checkpoint()
-
-    paired = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")), docs)
-    grouped = near_duplicates(_texts_of(crowded, docs), similarity, width).where("NOT kept").select(F.col("component_id").alias("a"), F.col("doc_id").alias("b"))
-    equal = sets.join(nodes, ["set_id", "fingerprint"]).where("doc < doc_id").select(F.col("doc").alias("a"), F.col("doc_id").alias("b"))
-    links = confirm_pairs(pairs, paired, similarity, width).unionByName(grouped).unionByName(equal)
+    pairs = side("a").join(side("b"), "band").where("a < b AND (crowded_a IS NULL OR crowded_b IS NULL)").select("a", "b").distinct().checkpoint()
+    ends = lambda edges: edges.select(F.explode(F.array("a", "b")).alias("doc"))
+    pairs = _agreeing(pairs, _picked(nodes, "doc", ends(pairs)), similarity - ESTIMATE_SLACK).checkpoint()
+
+    docs = docs.select("doc_id", "text")
+    confirmed = confirm_pairs(pairs, _picked(docs, "doc_id", ends(pairs)), similarity, width)
+    grouped = near_duplicates(_picked(docs, "doc_id", crowded), similarity, width).where("NOT kept").select(F.col("component_id").alias("a"), F.col("doc_id").alias("b"))
+    equal = sets.select("set_id", "doc_id").join(nodes.where("copies > 1").select("set_id", "doc"), "set_id").where("doc < doc_id").select(F.col("doc").alias("a"), F.col("doc_id").alias("b"))
+    links = confirmed.unionByName(grouped).unionByName(equal)
     return connected_components(links, "a", "b").where("node != label").toDF("doc_id", "match_id")
 
 

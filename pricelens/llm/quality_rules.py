@@ -8,8 +8,8 @@ found by repeated concentration steps, so that junk doesn't widen the measure
 that is to find it.  Mahalanobis distances from it decide.
 
 Everything is expressions and aggregates.  Repetition is counted within each
-row's own array, so no word leaves its row; groups are aggregated before the
-shuffle, and a source with most of the documents costs no more than others.
+row's own array, so no word leaves its row, and groups are aggregated before the
+shuffle.  What is joined with a group's estimate is a few numbers for each document.
 """
 
 from __future__ import annotations
