@@ -11,6 +11,9 @@ from pricelens.llm import (
 )
 from pricelens.sources.tables import table_path
 
+#: Rows of two numbers that are sent to every executor, about 40 MB.
+BROADCAST_ROWS = 1 << 20
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -65,7 +68,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     ``match_id`` is the smallest doc_id among the document and its near copies.
     """
     docs = _table(spark, folder, "documents")
-    found = fingerprints.fingerprint_edits(docs).join(fingerprints.matching_documents(docs), "doc_id", "left")
+    matches = fingerprints.matching_documents(docs).checkpoint()
+    if matches.count() <= BROADCAST_ROWS:  # more of them are joined by a shuffle
+        matches = F.broadcast(matches)
+    found = fingerprints.fingerprint_edits(docs).join(matches, "doc_id", "left")
     return found.withColumn("match_id", F.coalesce("match_id", "doc_id"))
 
 
