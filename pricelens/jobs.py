@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.plans import batch_reports as batch
 from pricelens.plans import (
-    brand_pages, brands, catalog, dashboard, files, incremental, load, model, monitoring, pipelines,
-    publish, reach,
+    brand_pages, brands, catalog, corrections, dashboard, files, incremental, load, model, monitoring, pipelines,
+    pricing, publish, reach,
 )
 from pricelens.schema import CORE_PRODUCT_COLUMNS
 from pricelens.session import table_root, work_name
@@ -257,6 +257,32 @@ def brand_alias_components(spark: SparkSession, folder: str) -> DataFrame:
     return brands.brand_alias_components(products(spark, folder))
 
 
+# -- real prices ----------------------------------------------------------------
+
+def matched_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.matched_price_index(products(spark, folder))
+
+
+def discount_vs_peer_price(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.discount_vs_peer_price(products(spark, folder))
+
+
+def brand_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.brand_revenue_estimate(products(spark, folder))
+
+
+def markup_behind_discount(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.markup_behind_discount(products(spark, folder))
+
+
+def promotion_offer_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.promotion_offer_effect(products(spark, folder))
+
+
+def price_move_stock_response(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.price_move_stock_response(products(spark, folder))
+
+
 # -- raw deliveries ---------------------------------------------------------------
 
 def delivery_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,6 +315,22 @@ def quarantine_bad_rows(spark: SparkSession, folder: str, target: str | None = N
     return read_current(spark, target).select(*files.QUARANTINE_COLUMNS)
 
 
+def delivery_withdrawal(spark: SparkSession, folder: str, names: list[str] | None = None, target: str | None = None) -> DataFrame:
+    """Take the files ``names`` out of the products table at ``target``; by default those that fail the manifest check."""
+    manifest, lines = _deliveries(spark, folder)
+    target = target or _place(spark, folder, "corrected_products", "snapshot_files")
+    gone = corrections.faulty_files(manifest, lines) if names is None else spark.createDataFrame([(n,) for n in names], "file_name string")
+    corrections.withdraw_files(spark, target, lines, gone)
+    return corrections.withdrawal_report(spark, target, lines)
+
+
+def published_figure_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """All versions of the daily trend that readers could have seen, stored as a table (a rerun replaces it)."""
+    target = target or _place(spark, folder, "figure_history", "snapshot_files")
+    publish_version(spark, corrections.published_figure_history(*_deliveries(spark, folder)), target)
+    return read_current(spark, target)
+
+
 # -- monitoring and model ---------------------------------------------------------
 
 def approx_daily_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,6 +359,10 @@ def dashboard_refresh(spark: SparkSession, folder: str, target: str | None = Non
     return pipelines.dashboard_refresh(spark, products(spark, folder), target or _place(spark, folder, "dashboard"))
 
 
+def findings_recheck(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return pipelines.findings_recheck(spark, products(spark, folder), target or _place(spark, folder, "findings"))
+
+
 def brand_profile_lookup(spark: SparkSession, folder: str, brand: str = dashboard.DEFAULT_BRAND,
                          datasets: str | None = None) -> DataFrame:
     """One brand's profile from the stored dashboard datasets, which are made if there are none yet."""

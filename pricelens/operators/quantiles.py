@@ -135,3 +135,24 @@ def join_on_groups(left: DataFrame, right: DataFrame, group: list[str]) -> DataF
         c = F.col(g).eqNullSafe(F.col(f"_r_{g}"))
         cond = c if cond is None else cond & c
     return left.join(renamed, cond, "left").drop(*[f"_r_{g}" for g in group])
+
+
+def median_by_bins(values: DataFrame, group: list[str], value: str, alias: str, width: float = 1.0) -> DataFrame:
+    """Exact median of the non-null doubles in ``value`` per group, for few groups with very many values.
+
+    Counts in bins of ``width`` tell which bin holds the middle ranks, and only
+    the values of that bin are put in order.
+    """
+    counted = values.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    placed = counted.withColumn("_bin", F.floor(F.col(value) / width))
+    bins = placed.groupBy(*group, "_bin").agg(F.sum("_cnt").alias("_in_bin"))
+    upto = Window.partitionBy(*group).orderBy("_bin")
+    low, high = int_div(F.col("_n") + 1, F.lit(2)), int_div(F.col("_n"), F.lit(2)) + 1
+    middle = bins.select(
+        *group, "_bin", "_in_bin", (F.sum("_in_bin").over(upto) - F.col("_in_bin")).alias("_below"),
+        F.sum("_in_bin").over(Window.partitionBy(*group)).alias("_n"),
+    ).where((F.col("_below") < high) & (F.col("_below") + F.col("_in_bin") >= low))
+    last = F.col("_below") + F.sum("_cnt").over(Window.partitionBy(*group, "_bin").orderBy(value))
+    ranked = join_on_groups(middle, placed, [*group, "_bin"]).withColumn("_last", last)
+    hit = ranked.where((F.col("_last") >= low) & (F.col("_last") - F.col("_cnt") < high))
+    return hit.groupBy(*group).agg(((F.min(value) + F.max(value)) / 2).alias(alias))

@@ -14,15 +14,18 @@ from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.plans.batch_reports import BATCH_REPORTS
+from pricelens.functions.bands import COHORTS
+from pricelens.operators.rollup import product_rollup
+from pricelens.plans.batch_reports import BATCH_REPORTS, continuity_cohorts, discount_only_brands, sort_mode_comparison
+from pricelens.plans.brands import discount_repricing_correlation
 from pricelens.plans.dashboard import (
-    DASHBOARD_DATASETS, PROFILE_COLUMNS, PROFILE_COUNTS, brand_profiles,
+    DASHBOARD_DATASETS, PROFILE_COLUMNS, PROFILE_COUNTS, brand_profiles, catalog_summary,
 )
 from pricelens.schema import CORE_PRODUCT_COLUMNS
-from pricelens.sources.store import current_version, overwrite, publish_version
+from pricelens.sources.store import current_version, overwrite, publish_version, read_current
 
 # the stored lookup table of brand profiles beside the dashboard datasets
 BRAND_PROFILES = "brand_profiles"
@@ -132,3 +135,52 @@ def publish_products_layout(spark: SparkSession, products: DataFrame, root: str)
         F.count_distinct("source_sort").alias("sorts"))
         .orderBy("snapshot_date"))
 
+
+
+#: What was found when the catalog was first analysed.
+FINDINGS = {
+    "products_above_70": 53.0,
+    "deep_sell_through": 36.6,
+    "median_discount": 72.0,
+    "discount_sort_discount": 88.8,
+    "discount_sort_reviews": 107.0,
+    "popularity_reviews": 983.0,
+    "stable_discount": 72.3,
+    "transient_discount": 65.9,
+    "discount_only_brands": 70.0,
+    "repricing_correlation": -0.44,
+}
+
+
+def findings_recheck(spark: SparkSession, products: DataFrame, root: str) -> DataFrame:
+    """Measure each of the ``FINDINGS`` anew, store it and return it beside the stated number.
+
+    What can't be measured is null, such as the discount of an order without listings.
+    """
+    def value(column: str, where: str = "true") -> Column:
+        return F.max(F.when(F.expr(where), F.col(column)))
+
+    def percent(part: str, whole: str) -> Column:
+        return F.when(F.count_if(F.expr(whole)) > 0, F.count_if(F.expr(part)) / F.count_if(F.expr(whole)) * 100)
+
+    with _read_once(products) as kept:
+        measures = [
+            (product_rollup(kept), {
+                "products_above_70": percent("avg_discount > 70", "avg_discount IS NOT NULL"),
+                "deep_sell_through": percent("discount_bucket = '75%+' AND sold_anything = 1", "discount_bucket = '75%+'")}),
+            (catalog_summary(kept), {"median_discount": value("median_discount")}),
+            (sort_mode_comparison(kept), {
+                "discount_sort_discount": value("avg_discount_pct", "source_sort = 'discount'"),
+                "discount_sort_reviews": value("avg_rating_count", "source_sort = 'discount'"),
+                "popularity_reviews": value("avg_rating_count", "source_sort = 'popularity'")}),
+            (continuity_cohorts(kept), {
+                "stable_discount": value("avg_discount_pct", f"continuity_cohort = '{COHORTS[-1][0]}'"),
+                "transient_discount": value("avg_discount_pct", f"continuity_cohort = '{COHORTS[0][0]}'")}),
+            (discount_only_brands(kept), {"discount_only_brands": F.count(F.lit(1))}),
+            (discount_repricing_correlation(kept), {"repricing_correlation": value("pearson_r")}),
+        ]
+        rows = [report.agg(F.array(*[
+            F.struct(F.lit(name).alias("finding"), F.lit(FINDINGS[name]).alias("stated"), measured.cast("double").alias("measured"))
+            for name, measured in found.items()]).alias("found")) for report, found in measures]
+        publish_version(spark, reduce(DataFrame.unionByName, rows).select(F.inline("found")), root)
+    return read_current(spark, root)
