@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Container
 from html.parser import HTMLParser
 
 #: Elements that stand within a line of text; all others begin and end blocks.
@@ -37,7 +38,7 @@ class _Element:
 
     __slots__ = ("tag", "around", "features", "unseen", "main")
 
-    def __init__(self, tag: str, attrs: list[tuple[str, str | None]], parent: _Element | None) -> None:
+    def __init__(self, tag: str, attrs: list[tuple[str, str | None]], parent: _Element | None, known: Container[str] | None = None) -> None:
         named = {part.lower() for name, value in attrs if name in _NAMED and value for part in _NAME_PARTS.findall(value)}
         around = parent.around if parent else frozenset()
         own = {f"in-{tag}", *(f"named-{part}" for part in named)}
@@ -47,6 +48,8 @@ class _Element:
         if named:  # the innermost names say the most
             around = frozenset(f for f in around if not f.startswith("below-"))
             own |= {f"below-{part}" for part in named}
+        if known is not None:  # or else deeply nested elements would hand down ever more names
+            own = {f for f in own if f in known}
         self.tag = tag
         self.around = around if own <= around else around | own
         self.features = " ".join(sorted({*self.around, f"is-{tag}"}))
@@ -56,8 +59,9 @@ class _Element:
 
 
 class _Blocks(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, known: Container[str] | None) -> None:
         super().__init__(convert_charrefs=True)
+        self._known = known
         self.found: list[tuple[str, str, str, bool]] = []
         self._open = [_Element("html", [], None)]
         self._count = {"html": 1}
@@ -100,7 +104,7 @@ class _Blocks(HTMLParser):
                 self.end_block()
                 self._end_implied(tag)
             if tag not in VOID:
-                self._open.append(_Element(tag, attrs, self._open[-1]))
+                self._open.append(_Element(tag, attrs, self._open[-1], self._known))
                 self._count[tag] = self._count.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -127,15 +131,16 @@ class _Blocks(HTMLParser):
                 self._linked += len(data)
 
 
-def blocks(html: str) -> list[tuple[str, str, str, bool]]:
+def blocks(html: str, known: Container[str] | None = None) -> list[tuple[str, str, str, bool]]:
     """(text, features of its place, features of its wording, main) for each block of a page, in order.
 
     Character references are decoded, runs of white space are one space, and
     blocks without text are left out.  ``main`` tells whether the block is below
     an element with the attribute data-main, and not below one with data-other
-    in that.
+    in that.  Of the features that elements hand down, only those in ``known`` are
+    told, if it is given.
     """
-    parser = _Blocks()
+    parser = _Blocks(known)
     parser.feed(html)
     parser.close()
     parser.end_block()

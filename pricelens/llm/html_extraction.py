@@ -91,7 +91,7 @@ def learn_blocks(pages: Iterable[str] | None = None, shrink: float = 0.1, rounds
 
 def main_texts(pages: Iterable[str], model: BlockModel) -> list[str]:
     """The main blocks of each page, joined by spaces."""
-    found = [blocks(html) for html in pages]
+    found = [blocks(html, model.weights) for html in pages]
     known: dict[str, float] = {}
     score = lambda features: known[features] if features in known else known.setdefault(features, model.score(features))
     main = [score(place) + score(wording) + model.constant for page in found for _, place, wording, _ in page]

@@ -138,21 +138,21 @@ def fit_network(rows: np.ndarray, good: np.ndarray, vectors: np.ndarray, hidden:
 def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> QualityModel:
     """A model from about ``per_label`` documents of each value of ``labels`` (doc_id, quality).
 
-    The word vectors are learned from the same sample.  Executors turn texts
-    into sums and vectors of fixed sizes; the driver fits the network on those.
-    With labels of one value only, that value is always predicted.
+    The word vectors are learned from all of ``docs``, labelled or not; the sample
+    is for the network.  Executors turn texts into sums and vectors of fixed
+    sizes; the driver fits the network on those.  With labels of one value only,
+    that value is always predicted.
     """
     texts = labelled_texts(docs, labels, "quality", per_label).selectExpr(
         "cast(doc_id as long) doc_id", "cast(label as double) label", "text")
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            total = context_vectors(batch["text"])
-            found = np.flatnonzero(np.abs(total).sum(1))
-            yield pd.DataFrame(total[found], columns=parts).assign(symbol=found)
+        total = context_vectors(text for batch in batches for text in batch["text"])
+        found = np.flatnonzero(np.abs(total).sum(1))
+        yield pd.DataFrame(total[found], columns=parts).assign(symbol=found)
 
     parts = [f"v{i}" for i in range(SIZE)]
-    sums = (texts.select("text").mapInPandas(gather, ", ".join(f"{p} double" for p in parts) + ", symbol int")
+    sums = (docs.select("text").mapInPandas(gather, ", ".join(f"{p} double" for p in parts) + ", symbol int")
             .groupBy("symbol").agg(*[F.sum(p) for p in parts]).toPandas().to_numpy())
     vectors = np.zeros((2 << BITS, SIZE))
     vectors[sums[:, 0].astype(int)] = sums[:, 1:]

@@ -60,3 +60,19 @@ def test_main_text_of_pages(spark):
     texts = {r.page_id: r.text for r in found.collect()}
     assert texts[1] == "A headline First & foremost, a text. Second one. Third one, longer than that."
     assert (texts[2], texts[3], texts[4]) == ("", "", "") and texts[5] is not None
+
+
+def test_deeply_nested_pages():
+    model = html_extraction.learn_blocks()
+    name = lambda i: "".join(chr(97 + i // 26 ** k % 26) for k in range(4))
+    nested = "".join(f'<div class="{name(i)}"><x-{name(i)}>' for i in range(15_000))
+    assert html_extraction.main_texts([f"{nested}{PAGE}"], model) == html_extraction.main_texts([f"<div class='any'>{PAGE}"], model)
+
+
+def test_word_vectors_come_from_all_documents(spark, prose):
+    labelled = [(i, prose(i, 60, NORTH) if i % 2 else "BUY!! NOW " * 9) for i in range(40)]
+    other = [(i, prose(i, 60, SOUTH)) for i in range(100, 140)] + [(200, None)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    model = quality_classifier.learn_quality(spark.createDataFrame(labelled + other, DOCS).repartition(3), labels)
+    expected = quality_classifier.unit_vectors(quality_classifier.context_vectors(text for _, text in labelled + other))
+    assert abs(model.vectors - expected).max() < 1e-5
