@@ -85,7 +85,8 @@ def sell_through_by_brand(products: DataFrame, min_products: int = 5) -> DataFra
         F.count(F.lit(1)).alias("products"),
         percent_of(F.sum("sold_anything"), F.count(F.lit(1))).alias("sell_through_pct"),
         percent_of(F.count_if("restock_flag"), F.count(F.lit(1))).alias("restock_pct"),
-        F.round(F.avg("avg_discount"), 1).alias("avg_discount"),
+        # decimals add up to the same sum in any order
+        F.round(F.round(F.avg(F.col("avg_discount").cast("decimal(28,15)")), 10), 1).cast("double").alias("avg_discount"),
     ).where(F.col("products") >= min_products)
         .orderBy(F.col("products").desc(), "brand"))
 

@@ -50,8 +50,7 @@ def approx_brand_heavy_hitters(lines: DataFrame, min_share: float = 0.01) -> Dat
     """Brands holding at least ``min_share`` of raw lines, with their line counts."""
     counts = lines.where(F.col("brand").isNotNull()).groupBy("brand").agg(
         F.count(F.lit(1)).alias("_rows"))
-    total = lines.where(F.col("brand").isNotNull()).agg(F.count(F.lit(1)).alias("_total"))
-    # the total is a single row
+    total = counts.agg(F.sum("_rows").alias("_total"))  # a single row, from the same pass
     return (counts.crossJoin(total)
             .where(F.col("_rows") >= F.col("_total") * F.lit(min_share))
             .select("brand", F.col("_rows").cast("double").alias("est_rows"),
