@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators.ingest import conform, keep_first_arrival, normalise, with_discount
+from pricelens.operators.ingest import conform, first_arrivals_by_day, keep_first_arrival, normalise, with_discount
 from pricelens.operators.rollup import product_rollup
 from pricelens.plans.batch_reports import daily_trend
 from pricelens.plans.dashboard import catalog_summary
@@ -109,10 +109,9 @@ def compact_products(spark: SparkSession, root: str) -> int | None:
     upto = spark.read.parquet(f"{root}/committed").agg(F.max("batch_id")).first()[0]
     if upto is None or upto == _compacted_upto(spark, root):
         return upto
-    # range partitioning splits a large day over many tasks while each task
+    # ranges split a large day over many tasks while each task
     # holds few days, so files stay large and few
-    (keep_first_arrival(_stored_rows(spark, root, upto))
-     .repartitionByRange("snapshot_date", "product_id")
+    (first_arrivals_by_day(_stored_rows(spark, root, upto))
      .write.mode("overwrite").partitionBy("snapshot_date")
      .parquet(f"{root}/compacted/upto={upto}"))
     (spark.range(1).select(F.lit(upto).alias("folded_through"))
