@@ -31,3 +31,12 @@ def lines(spark):
 def test_products_are_cleaned_and_laid_out_by_one_shuffle(lines):
     shuffles = _shuffles(clean_snapshots(lines))
     assert len(shuffles) == 1 and shuffles[0].startswith("rangepartitioning(snapshot_date")
+
+
+def test_lines_of_a_file_are_counted_without_copying_them(spark):
+    checked = spark.createDataFrame(
+        [("a", 1, "2026-01-12", None), ("a", 1, "2026-01-12", "no_price"), ("a", 2, "2026-01-13", None), ("b", None, "soon", "bad_date")],
+        "source_file string, line_no long, snapshot_date string, reason string")
+    counts = incremental._file_counts(checked)
+    assert "Expand" not in _plan(counts)
+    assert {r["source_file"]: (r["new_lines"], r["quarantined_lines"], len(r["days"])) for r in counts.collect()} == {"a": (2, 1, 2), "b": (0, 0, 0)}
