@@ -143,7 +143,8 @@ def daily_listing_churn(products: DataFrame) -> DataFrame:
     order's own previous and next snapshot days come from the small
     (order, day) calendar.
     """
-    listings = products.select("product_id", "source_sort", "snapshot_date").distinct()
+    rows = products.select("product_id", "source_sort", "snapshot_date")
+    listings = rows.repartition("product_id").distinct()  # the windows need a product's rows together, too
     series = Window.partitionBy("product_id", "source_sort").orderBy("snapshot_date")
     seen = listings.select(
         "product_id", "source_sort", "snapshot_date",
@@ -151,7 +152,7 @@ def daily_listing_churn(products: DataFrame) -> DataFrame:
         F.lead("snapshot_date").over(series).alias("_next_seen"),
     )
     calendar_w = Window.partitionBy("source_sort").orderBy("snapshot_date")
-    calendar = listings.select("source_sort", "snapshot_date").distinct().select(
+    calendar = rows.select("source_sort", "snapshot_date").distinct().select(
         "source_sort", "snapshot_date",
         F.lag("snapshot_date").over(calendar_w).alias("_order_prev"),
         F.lead("snapshot_date").over(calendar_w).alias("_order_next"),

@@ -40,3 +40,9 @@ def test_lines_of_a_file_are_counted_without_copying_them(spark):
     counts = incremental._file_counts(checked)
     assert "Expand" not in _plan(counts)
     assert {r["source_file"]: (r["new_lines"], r["quarantined_lines"], len(r["days"])) for r in counts.collect()} == {"a": (2, 1, 2), "b": (0, 0, 0)}
+
+
+def test_listing_churn_shuffles_by_product_only(spark):
+    rows = products(spark, [dict(product_id=1, snapshot_date=day(n)) for n in range(4)])
+    assert {s.split(",")[0] for s in _shuffles(catalog.daily_listing_churn(rows))} == {"hashpartitioning(product_id"}
+    assert all(s.endswith("REPARTITION_BY_COL") for s in _shuffles(catalog.daily_listing_churn(rows)))
