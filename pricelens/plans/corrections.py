@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.measures import DISCOUNT_SCALE, RATING_SCALE, round_sum_ratio, scaled
-from pricelens.operators.ingest import ARRIVAL_ORDER, conform, keep_first_arrival, normalise, with_discount
+from pricelens.operators.ingest import ARRIVAL_ORDER, conform, first_arrivals_by_day, normalise, with_discount
 from pricelens.plans.files import delivery_manifest_check
 from pricelens.plans.incremental import run_date
 from pricelens.schema import PRODUCT_KEY, PRODUCTS_COLUMN_NAMES, PRODUCTS_SCHEMA
@@ -53,8 +53,8 @@ def withdraw_files(spark: SparkSession, root: str, lines: DataFrame, names: Data
         touched = [row[0] for row in rows.join(new, of_files(new), "left_semi").select("snapshot_date").distinct().collect()]
         staying = staying.where(F.col("snapshot_date").isin(touched))
         days = {day: place for day, place in days.items() if day not in map(str, touched)}
-    (with_discount(keep_first_arrival(staying)).select(*PRODUCTS_COLUMN_NAMES).withColumn("_day", F.col("snapshot_date"))
-     .repartitionByRange("_day", "product_id").write.partitionBy("_day").parquet(f"{root}/{folder}/products"))
+    (with_discount(first_arrivals_by_day(staying)).select(*PRODUCTS_COLUMN_NAMES).withColumn("_day", F.col("snapshot_date"))
+     .write.partitionBy("_day").parquet(f"{root}/{folder}/products"))
     written = spark.read.schema("product_id long, _day date").parquet(f"{root}/{folder}/products").select("_day").distinct().collect()
     days |= {str(row["_day"]): f"{folder}/products/_day={row['_day']}" for row in written}  # one entry for each day of the calendar
     commit(spark, root, {"withdrawn": f"{folder}/withdrawn", "days": days}, base)
@@ -73,7 +73,7 @@ def withdrawal_report(spark: SparkSession, root: str, lines: DataFrame) -> DataF
     marked = lambda rows: rows.join(gone, F.col("source_file") == F.col("file_name"), "left").withColumn(
         "withdrawn", F.coalesce("withdrawn", F.lit(False))).drop("file_name")
     line = F.struct(*ARRIVAL_ORDER)
-    kept = marked(_dated(lines).select(*PRODUCT_KEY, *ARRIVAL_ORDER)).groupBy(*PRODUCT_KEY).agg(
+    kept = marked(_dated(lines).select(*PRODUCT_KEY, *ARRIVAL_ORDER)).repartition(*PRODUCT_KEY).groupBy(*PRODUCT_KEY).agg(
         F.min(line).alias("before"), F.min(F.when(~F.col("withdrawn"), line)).alias("after"))
     counts = (kept.groupBy(F.col("before.source_file").alias("was"), F.col("after.source_file").alias("now")).agg(F.count(F.lit(1)).alias("n"))
               .select(F.inline(F.array(F.struct(F.col("was").alias("source_file"), F.col("n").alias("before"), F.lit(0).cast("long").alias("after")),

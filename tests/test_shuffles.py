@@ -46,3 +46,8 @@ def test_listing_churn_shuffles_by_product_only(spark):
     rows = products(spark, [dict(product_id=1, snapshot_date=day(n)) for n in range(4)])
     assert {s.split(",")[0] for s in _shuffles(catalog.daily_listing_churn(rows))} == {"hashpartitioning(product_id"}
     assert all(s.endswith("REPARTITION_BY_COL") for s in _shuffles(catalog.daily_listing_churn(rows)))
+
+
+def test_withdrawals_are_reported_without_sorting_lines_first(spark, lines, tmp_path):
+    report = corrections.withdrawal_report(spark, str(tmp_path), lines)
+    assert [s.split()[-1] for s in _shuffles(report)] == ["REPARTITION_BY_COL"]
