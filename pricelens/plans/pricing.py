@@ -30,8 +30,12 @@ def _percent(part: Column, whole: Column) -> Column:
 
 
 def daily_series(products: DataFrame, usable: Column, *values: str) -> DataFrame:
-    """(product_id, snapshot_date, ``values``) from each product's first usable listing order of a day."""
-    return (products.where(usable).groupBy("product_id", "snapshot_date")
+    """(product_id, snapshot_date, ``values``) from each product's first usable listing order of a day.
+
+    All rows of a product are on one task, so steps along its days need no other shuffle.
+    """
+    rows = products.where(usable).select("product_id", "snapshot_date", "source_sort", *values).repartition("product_id")
+    return (rows.groupBy("product_id", "snapshot_date")
             .agg(F.min_by(F.struct(*values), "source_sort").alias("_row"))
             .select("product_id", "snapshot_date", "_row.*"))
 

@@ -51,3 +51,8 @@ def test_listing_churn_shuffles_by_product_only(spark):
 def test_withdrawals_are_reported_without_sorting_lines_first(spark, lines, tmp_path):
     report = corrections.withdrawal_report(spark, str(tmp_path), lines)
     assert [s.split()[-1] for s in _shuffles(report)] == ["REPARTITION_BY_COL"]
+
+
+def test_stock_around_price_moves_takes_one_shuffle_by_product(spark):
+    rows = products(spark, [dict(product_id=1, snapshot_date=day(n), price=9 - n, inventory=9 - n) for n in range(4)])
+    assert len(_shuffles(pricing.price_move_stock_response(rows))) == 1
