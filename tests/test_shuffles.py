@@ -56,3 +56,9 @@ def test_withdrawals_are_reported_without_sorting_lines_first(spark, lines, tmp_
 def test_stock_around_price_moves_takes_one_shuffle_by_product(spark):
     rows = products(spark, [dict(product_id=1, snapshot_date=day(n), price=9 - n, inventory=9 - n) for n in range(4)])
     assert len(_shuffles(pricing.price_move_stock_response(rows))) == 1
+
+
+def test_only_lines_of_repeated_keys_are_counted(lines):
+    audit = files.duplicate_key_audit(lines)
+    assert len([s for s in _shuffles(audit) if s.endswith("REPARTITION_BY_COL")]) == 1
+    assert 0 < _plan(audit).find("Expand") < _plan(audit).find("Filter (_rows")  # a plan lists its last step first
