@@ -10,15 +10,17 @@ and their whole texts decide.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.near_duplicates import confirm_pairs, near_duplicates
+from pricelens.llm.near_duplicates import confirm_pairs, listed, near_duplicates
 from pricelens.llm.text_arrays import chunks, shingle_sets, shingles
 from pricelens.operators.components import connected_components
 from pricelens.session import checkpoint_dir
@@ -104,13 +106,11 @@ def matching_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5
     sets = _distinct_sets(docs, width).checkpoint()
     nodes = sets.groupBy("set_id", "fingerprint").agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies")).checkpoint()
     bands = F.expr(f"transform(sequence(0, {FUNCTIONS // BAND - 1}), i -> xxhash64(i, substring(fingerprint, i * {2 * BAND} + 1, {2 * BAND})))")
-    entries = nodes.select("doc", F.explode(bands).alias("band"))
-    lengths = entries.groupBy("band").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
-    listed = entries.join(lengths, "band").checkpoint()
-    crowded = listed.where(F.col("length") > BAND_DOCS).select("doc").distinct().checkpoint()
-    short = listed.where(F.col("length") <= BAND_DOCS).join(crowded.withColumn("crowded", F.lit(True)), "doc", "left")
-    side = lambda name: short.select("band", F.col("doc").alias(name), F.col("crowded").alias(f"crowded_{name}"))
-    pairs = side("a").join(side("b"), "band").where("a < b AND (crowded_a IS NULL OR crowded_b IS NULL)").select("a", "b").distinct().checkpoint()
+    shared = listed(nodes.select("doc", F.explode(bands).alias("key"))).checkpoint()
+    crowded = shared.where(F.col("length") > BAND_DOCS).select("doc").distinct().checkpoint()
+    short = shared.where(F.col("length") <= BAND_DOCS).join(crowded.withColumn("crowded", F.lit(True)), "doc", "left")
+    side = lambda name: short.select("key", F.col("doc").alias(name), F.col("crowded").alias(f"crowded_{name}"))
+    pairs = side("a").join(side("b"), "key").where("a < b AND (crowded_a IS NULL OR crowded_b IS NULL)").select("a", "b").distinct().checkpoint()
     ends = lambda edges: edges.select(F.explode(F.array("a", "b")).alias("doc"))
     pairs = _agreeing(pairs, _picked(nodes, "doc", ends(pairs)), similarity - ESTIMATE_SLACK).checkpoint()
 
@@ -122,8 +122,23 @@ def matching_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5
     return connected_components(links, "a", "b").where("node != label").toDF("doc_id", "match_id")
 
 
-def _with_next(docs: DataFrame) -> DataFrame:
-    """``docs`` dealt out so that each task has a run of them in descending doc_id, and the one that follows.
+def _packed(rows: DataFrame, width: int) -> DataFrame:
+    """``rows`` with each text compressed, beside its fingerprint and a hash that puts rows with one doc_id in order."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            yield pa.RecordBatch.from_arrays([
+                *(batch[name] for name in ("doc_id", "run", "extra", "hash")),
+                pa.array([zlib.compress((text or "").encode("utf-8", "replace")) for text in texts], pa.binary()),
+                pa.array([row.tobytes() for row in signatures(texts, width)], pa.binary())],
+                ["doc_id", "run", "extra", "hash", "packed", "fingerprint"])
+
+    return rows.select("doc_id", "run", "extra", F.xxhash64("text").alias("hash"), "text").mapInArrow(
+        pack, "doc_id long, run int, extra int, hash long, packed binary, fingerprint binary")
+
+
+def _with_next(docs: DataFrame, width: int = 5) -> DataFrame:
+    """``docs``, packed, dealt out so that each task has one run of them in descending doc_id, and the one that follows.
 
     Runs are cut at quantiles of doc_id.  The first document of every run also
     goes to the end of the run before it, marked by ``extra``; the very first
@@ -135,16 +150,29 @@ def _with_next(docs: DataFrame) -> DataFrame:
     cuts = placed.approxQuantile("_place", [i / runs for i in range(1, runs)], 0.2 / runs)
     splits = [float("-inf"), *sorted({c for c in cuts if abs(c) != float("inf")}), float("inf")]
     placed = Bucketizer(splits=splits, inputCol="_place", outputCol="_run").transform(placed) if len(splits) > 2 else placed.withColumn("_run", F.lit(0.0))
-    heads = sorted(tuple(r) for r in placed.groupBy("_run").agg(F.max("doc_id")).collect())
-    if not heads:
-        return placed.select("doc_id", "text", "_run", F.lit(0).alias("extra"))
+    placed = placed.withColumn("run", F.col("_run").cast("int"))
+    heads = sorted(tuple(r) for r in placed.groupBy("run").agg(F.max("doc_id")).collect())
     before = [(head, heads[i - 1][0]) for i, (_, head) in enumerate(heads)]
-    before = F.broadcast(spark.createDataFrame(before, "_head long, _before double"))
-    own, extra = F.struct("_run", F.lit(0).alias("extra")), F.struct(F.col("_before").alias("_run"), F.lit(1).alias("extra"))
+    before = F.broadcast(spark.createDataFrame(before, "_head long, _before int"))
+    own, extra = F.struct("run", F.lit(0).alias("extra")), F.struct(F.col("_before").alias("run"), F.lit(1).alias("extra"))
     copies = F.when(F.col("_before").isNull(), F.array(own)).otherwise(F.array(own, extra))
-    return (placed.join(before, F.col("doc_id").eqNullSafe(F.col("_head")), "left").select("doc_id", "text", F.explode(copies).alias("at"))
-            .select("doc_id", "text", "at.*").repartition(runs, "_run")
-            .sortWithinPartitions("_run", "extra", F.desc_nulls_last("doc_id"), F.xxhash64("text"), "text").select("doc_id", "text", "_run", "extra"))
+    rows = (placed.join(before, F.col("doc_id").eqNullSafe(F.col("_head")), "left").select("doc_id", "text", F.explode(copies).alias("at"))
+            .select("doc_id", "text", "at.*"))
+    return (_packed(rows, width).repartitionById(runs, "run")
+            .sortWithinPartitions("run", "extra", F.desc_nulls_last("doc_id"), "hash", "packed"))
+
+
+def _edited(packed: list[bytes], extra: list[int], lengths: list[int], digests: list[str]) -> Iterator[str]:
+    """The edited text of each document but the last and the ``extra`` ones; its length before and its digest are added to the lists."""
+    following = zlib.decompress(packed[0]).decode()
+    for i in range(len(packed) - 1):
+        text, following = following, zlib.decompress(packed[i + 1]).decode()
+        if not extra[i]:
+            third = len(text) // 3
+            edited = text[:len(text) - third] + following[:third]
+            lengths.append(len(text))
+            digests.append(hashlib.sha256(edited.encode()).hexdigest())
+            yield edited
 
 
 def fingerprint_edits(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -154,23 +182,23 @@ def fingerprint_edits(docs: DataFrame, width: int = 5) -> DataFrame:
     from the start of the next document, in descending doc_id; after the last
     comes the first.  ``near_edited`` and ``near_next`` are the shares of equal
     positions.  Null counts as empty; rows with one doc_id stand in a fixed order.
+
+    Texts travel compressed, and a task unpacks only a few at a time.
     """
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in batches:
             rows = pd.concat([held, batch], ignore_index=True) if held is not None else batch
             held = rows.iloc[-1:]
-            texts = rows["text"].fillna("").tolist()
-            prints = signatures(texts, width)
             use = np.flatnonzero(rows["extra"].to_numpy()[:-1] == 0)
-            edited = [texts[i][:len(texts[i]) - len(texts[i]) // 3] + texts[i + 1][:len(texts[i]) // 3] for i in use]
-            changed = signatures(edited, width)
+            prints = np.frombuffer(b"".join(rows["fingerprint"]), np.uint16).reshape(-1, FUNCTIONS)
+            lengths, digests = [], []
+            changed = signatures(_edited(rows["packed"].tolist(), rows["extra"].tolist(), lengths, digests), width)
             yield pd.DataFrame({
-                "doc_id": rows["doc_id"].iloc[use], "n_chars": [len(texts[i]) for i in use],
-                "edited_sha256": [hashlib.sha256(t.encode("utf-8", "replace")).hexdigest() for t in edited],
+                "doc_id": rows["doc_id"].iloc[use], "n_chars": lengths, "edited_sha256": digests,
                 "fingerprint": as_text(prints[use]), "edited_fingerprint": as_text(changed),
                 "near_edited": (prints[use] == changed).mean(1), "near_next": (prints[use] == prints[use + 1]).mean(1)})
 
-    return _with_next(docs.selectExpr("cast(doc_id as long) doc_id", "text")).mapInPandas(
+    return _with_next(docs.selectExpr("cast(doc_id as long) doc_id", "text"), width).mapInPandas(
         compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                  "near_edited double, near_next double")

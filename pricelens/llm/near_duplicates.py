@@ -65,9 +65,13 @@ def sketch_documents(docs: DataFrame, width: int = 5) -> DataFrame:
         sketches, "doc_id long, n_shingles long, set_id binary, sketch array<long>")
 
 
-def _listed(entries: DataFrame) -> DataFrame:
-    """``entries`` (key, doc) whose key has another document, with the list's length."""
-    lengths = entries.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
+def listed(entries: DataFrame) -> DataFrame:
+    """``entries`` (key, doc) whose key has another document, with the list's length.
+
+    Counting ``doc`` keeps both columns in the count's input, so that one shuffle serves the count and the join.
+    """
+    entries = entries.repartition("key")
+    lengths = entries.groupBy("key").agg(F.count("doc").alias("length")).where("length > 1")
     return entries.join(lengths, "key")
 
 
@@ -105,9 +109,9 @@ def candidate_pairs(nodes: DataFrame, similarity: float) -> tuple[DataFrame, Dat
 
     The second result has pairs that hold the documents of each long list of runs together, similar or not.
     """
-    single = _listed(nodes.select("doc", F.explode(F.slice("sketch", 1, LISTED_VALUES)).alias("key"))).checkpoint()
+    single = listed(nodes.select("doc", F.explode(F.slice("sketch", 1, LISTED_VALUES)).alias("key"))).checkpoint()
     crowded = single.where(F.col("length") > LIST_SIZE).select("doc").distinct()
-    runs = _listed(nodes.join(crowded, "doc").select("doc", F.explode(F.array_distinct(_runs())).alias("key"))).checkpoint()
+    runs = listed(nodes.join(crowded, "doc").select("doc", F.explode(F.array_distinct(_runs())).alias("key"))).checkpoint()
     copies = nodes.select("doc", "copies")
     together = _pairs_with_typical(runs, copies).distinct().checkpoint()
     pairs = (_pairs_within(single).unionByName(_pairs_within(runs))

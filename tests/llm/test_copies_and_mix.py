@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.llm import fingerprints, near_duplicates, source_mix
 
@@ -97,6 +98,20 @@ def test_fingerprints_of_edits(spark, prose):
         assert (found[doc].fingerprint == found[following].fingerprint) == (a == b)
 
 
+def test_each_task_edits_one_run_of_documents(spark, prose):
+    docs = spark.createDataFrame([(i, prose(i % 9, 20)) for i in range(800)], DOCS)
+    sizes = [n for (n,) in fingerprints._with_next(docs).groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(sizes) == 8 and max(sizes) < 200  # the session has 8 shuffle partitions
+
+
+def test_shared_bands_are_shuffled_once(spark):
+    entries = spark.createDataFrame([(i, i // 2) for i in range(20)], "doc long, key long")
+    listed = near_duplicates.listed(entries)
+    assert {(r.doc, r.length) for r in listed.collect()} == {(i, 2) for i in range(20)}
+    plan = listed._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(key", plan)) == 1 + plan.count("ReusedExchange")
+
+
 def _matched(spark, rows):
     """The smallest doc_id of each document's group of matches."""
     found = dict(map(tuple, fingerprints.matching_documents(spark.createDataFrame(rows, DOCS)).collect()))
