@@ -20,7 +20,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.near_duplicates import confirm_pairs, listed, near_duplicates
+from pricelens.llm.near_duplicates import confirm_pairs, in_few_tasks, listed, near_duplicates
 from pricelens.llm.text_arrays import chunks, shingle_sets, shingles
 from pricelens.operators.components import connected_components
 from pricelens.session import checkpoint_dir
@@ -105,14 +105,19 @@ def matching_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5
     checkpoint_dir(docs.sparkSession)
     sets = _distinct_sets(docs, width).checkpoint()
     nodes = sets.groupBy("set_id", "fingerprint").agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    documents = nodes.count()
+    few = lambda rows: in_few_tasks(rows.checkpoint(), documents)
+    nodes = in_few_tasks(nodes, documents)
     bands = F.expr(f"transform(sequence(0, {FUNCTIONS // BAND - 1}), i -> xxhash64(i, substring(fingerprint, i * {2 * BAND} + 1, {2 * BAND})))")
-    shared = listed(nodes.select("doc", F.explode(bands).alias("key"))).checkpoint()
-    crowded = shared.where(F.col("length") > BAND_DOCS).select("doc").distinct().checkpoint()
+    shared = few(listed(nodes.select("doc", F.explode(bands).alias("key"))))
+    crowded = few(shared.where(F.col("length") > BAND_DOCS).select("doc").distinct())
     short = shared.where(F.col("length") <= BAND_DOCS).join(crowded.withColumn("crowded", F.lit(True)), "doc", "left")
     side = lambda name: short.select("key", F.col("doc").alias(name), F.col("crowded").alias(f"crowded_{name}"))
-    pairs = side("a").join(side("b"), "key").where("a < b AND (crowded_a IS NULL OR crowded_b IS NULL)").select("a", "b").distinct().checkpoint()
+    pairs = side("a").join(side("b"), "key").where("a < b AND (crowded_a IS NULL OR crowded_b IS NULL)").select("a", "b").distinct()
+    pairs = few(pairs)
     ends = lambda edges: edges.select(F.explode(F.array("a", "b")).alias("doc"))
-    pairs = _agreeing(pairs, _picked(nodes, "doc", ends(pairs)), similarity - ESTIMATE_SLACK).checkpoint()
+    pairs = _agreeing(pairs, _picked(nodes, "doc", ends(pairs)), similarity - ESTIMATE_SLACK)
+    pairs = few(pairs)
 
     docs = docs.select("doc_id", "text")
     confirmed = confirm_pairs(pairs, _picked(docs, "doc_id", ends(pairs)), similarity, width)
@@ -122,22 +127,20 @@ def matching_documents(docs: DataFrame, similarity: float = 0.75, width: int = 5
     return connected_components(links, "a", "b").where("node != label").toDF("doc_id", "match_id")
 
 
-def _packed(rows: DataFrame, width: int) -> DataFrame:
-    """``rows`` with each text compressed, beside its fingerprint and a hash that puts rows with one doc_id in order."""
+def _packed(rows: DataFrame) -> DataFrame:
+    """``rows`` with each text compressed, beside a hash that puts rows with one doc_id in order."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
             yield pa.RecordBatch.from_arrays([
                 *(batch[name] for name in ("doc_id", "run", "extra", "hash")),
-                pa.array([zlib.compress((text or "").encode("utf-8", "replace")) for text in texts], pa.binary()),
-                pa.array([row.tobytes() for row in signatures(texts, width)], pa.binary())],
-                ["doc_id", "run", "extra", "hash", "packed", "fingerprint"])
+                pa.array([zlib.compress((text.as_py() or "").encode("utf-8", "replace")) for text in batch["text"]], pa.binary())],
+                ["doc_id", "run", "extra", "hash", "packed"])
 
     return rows.select("doc_id", "run", "extra", F.xxhash64("text").alias("hash"), "text").mapInArrow(
-        pack, "doc_id long, run int, extra int, hash long, packed binary, fingerprint binary")
+        pack, "doc_id long, run int, extra int, hash long, packed binary")
 
 
-def _with_next(docs: DataFrame, width: int = 5) -> DataFrame:
+def _with_next(docs: DataFrame) -> DataFrame:
     """``docs``, packed, dealt out so that each task has one run of them in descending doc_id, and the one that follows.
 
     Runs are cut at quantiles of doc_id.  The first document of every run also
@@ -158,7 +161,7 @@ def _with_next(docs: DataFrame, width: int = 5) -> DataFrame:
     copies = F.when(F.col("_before").isNull(), F.array(own)).otherwise(F.array(own, extra))
     rows = (placed.join(before, F.col("doc_id").eqNullSafe(F.col("_head")), "left").select("doc_id", "text", F.explode(copies).alias("at"))
             .select("doc_id", "text", "at.*"))
-    return (_packed(rows, width).repartitionById(runs, "run")
+    return (_packed(rows).repartitionById(runs, "run")
             .sortWithinPartitions("run", "extra", F.desc_nulls_last("doc_id"), "hash", "packed"))
 
 
@@ -183,7 +186,7 @@ def fingerprint_edits(docs: DataFrame, width: int = 5) -> DataFrame:
     comes the first.  ``near_edited`` and ``near_next`` are the shares of equal
     positions.  Null counts as empty; rows with one doc_id stand in a fixed order.
 
-    Texts travel compressed, and a task unpacks only a few at a time.
+    Texts travel compressed and without their fingerprints, and a task unpacks only a few at a time.
     """
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -191,7 +194,7 @@ def fingerprint_edits(docs: DataFrame, width: int = 5) -> DataFrame:
             rows = pd.concat([held, batch], ignore_index=True) if held is not None else batch
             held = rows.iloc[-1:]
             use = np.flatnonzero(rows["extra"].to_numpy()[:-1] == 0)
-            prints = np.frombuffer(b"".join(rows["fingerprint"]), np.uint16).reshape(-1, FUNCTIONS)
+            prints = signatures((zlib.decompress(packed).decode() for packed in rows["packed"]), width)
             lengths, digests = [], []
             changed = signatures(_edited(rows["packed"].tolist(), rows["extra"].tolist(), lengths, digests), width)
             yield pd.DataFrame({
@@ -199,6 +202,6 @@ def fingerprint_edits(docs: DataFrame, width: int = 5) -> DataFrame:
                 "fingerprint": as_text(prints[use]), "edited_fingerprint": as_text(changed),
                 "near_edited": (prints[use] == changed).mean(1), "near_next": (prints[use] == prints[use + 1]).mean(1)})
 
-    return _with_next(docs.selectExpr("cast(doc_id as long) doc_id", "text"), width).mapInPandas(
+    return _with_next(docs.selectExpr("cast(doc_id as long) doc_id", "text")).mapInPandas(
         compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                  "near_edited double, near_next double")

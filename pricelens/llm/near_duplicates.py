@@ -46,6 +46,8 @@ LIST_SIZE = 16
 RUNS = ((4, 64, 1 << 62), (2, 16, 86), (1, 0, 22))
 #: A pair at the limit is estimated lower than this once in 100,000 times.
 ESTIMATE_SLACK = 0.25
+#: Documents whose list entries one task deals out.  More tasks would only add files and overhead.
+TASK_DOCS = 5_000
 
 
 def sketch_documents(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -65,6 +67,15 @@ def sketch_documents(docs: DataFrame, width: int = 5) -> DataFrame:
         sketches, "doc_id long, n_shingles long, set_id binary, sketch array<long>")
 
 
+def in_few_tasks(rows: DataFrame, documents: int) -> DataFrame:
+    """``rows`` about some ``documents`` in no more partitions than these need, as each one writes files of its own to a shuffle.
+
+    Rows stay as they are if that would not halve the partitions, since joins may then use how they are dealt out.
+    """
+    tasks = 1 + documents // TASK_DOCS
+    return rows.coalesce(tasks) if 2 * tasks < int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows
+
+
 def listed(entries: DataFrame) -> DataFrame:
     """``entries`` (key, doc) whose key has another document, with the list's length.
 
@@ -109,11 +120,13 @@ def candidate_pairs(nodes: DataFrame, similarity: float) -> tuple[DataFrame, Dat
 
     The second result has pairs that hold the documents of each long list of runs together, similar or not.
     """
-    single = listed(nodes.select("doc", F.explode(F.slice("sketch", 1, LISTED_VALUES)).alias("key"))).checkpoint()
+    documents = nodes.count()
+    few = lambda rows: in_few_tasks(rows.checkpoint(), documents)
+    single = few(listed(in_few_tasks(nodes, documents).select("doc", F.explode(F.slice("sketch", 1, LISTED_VALUES)).alias("key"))))
     crowded = single.where(F.col("length") > LIST_SIZE).select("doc").distinct()
-    runs = listed(nodes.join(crowded, "doc").select("doc", F.explode(F.array_distinct(_runs())).alias("key"))).checkpoint()
+    runs = few(listed(in_few_tasks(nodes.join(crowded, "doc"), documents).select("doc", F.explode(F.array_distinct(_runs())).alias("key"))))
     copies = nodes.select("doc", "copies")
-    together = _pairs_with_typical(runs, copies).distinct().checkpoint()
+    together = few(_pairs_with_typical(runs, copies).distinct())
     pairs = (_pairs_within(single).unionByName(_pairs_within(runs))
              .unionByName(_pairs_with_typical(single, copies))
              .unionByName(together).distinct())

@@ -14,7 +14,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-CHUNK_BYTES = 2_000_000
+#: Texts worked on together.  The arrays for them take some 50 times as much and should fit in a processor's cache.
+CHUNK_BYTES = 250_000
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,23 @@ def test_fingerprints_of_edits(spark, prose):
         assert (found[doc].fingerprint == found[following].fingerprint) == (a == b)
 
 
+def test_fingerprints_take_little_memory_beside_the_texts(prose):
+    texts = [prose(i, 400) for i in range(1500)]
+    assert sum(map(len, texts)) > 3_000_000
+    tracemalloc.start()
+    try:
+        fingerprints.signatures(texts)
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_small_tables_are_dealt_out_by_few_tasks(spark):
+    rows = spark.range(0, 100, 1, 7)
+    count = lambda documents: near_duplicates.in_few_tasks(rows, documents).rdd.getNumPartitions()
+    assert [count(100), count(3 * near_duplicates.TASK_DOCS)] == [1, 7]
+
+
 def test_each_task_edits_one_run_of_documents(spark, prose):
     docs = spark.createDataFrame([(i, prose(i % 9, 20)) for i in range(800)], DOCS)
     sizes = [n for (n,) in fingerprints._with_next(docs).groupBy(F.spark_partition_id()).count().select("count").collect()]
